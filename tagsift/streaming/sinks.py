@@ -1,0 +1,45 @@
+"""A Parquet sink with one folder per micro-batch (or per poll).
+
+Each unit writes ``<path>/<key>=<n>`` with overwrite, so replaying a
+micro-batch after a failure rewrites the same folder with the same rows and
+never duplicates them.  Earlier units are read back with partition pruning.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class PartitionedSink:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "batch"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+
+    def write(self, df: DataFrame, unit: int) -> None:
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{self.key}={unit}")
+
+    def read(self) -> DataFrame:
+        """All units written so far, with the unit number as column ``key``."""
+        try:
+            return self.spark.read.schema(
+                T.StructType(self.schema.fields + [T.StructField(self.key, T.LongType())])).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame(
+                [], T.StructType(self.schema.fields + [T.StructField(self.key, T.LongType())]))
+
+    def before(self, unit: int) -> DataFrame:
+        """Rows of units numbered below ``unit``."""
+        return self.read().where(F.col(self.key) < unit)
+
+    def last_before(self, unit: int) -> int | None:
+        row = self.before(unit).agg(F.max(self.key).alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
+
+    def unit(self, unit: int) -> DataFrame:
+        return self.read().where(F.col(self.key) == unit).drop(self.key)
