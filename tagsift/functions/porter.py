@@ -70,20 +70,34 @@ def _m_eq1(stem: Column) -> Column:
     return _m_gt0(stem) & ~_m_gt1(stem)
 
 
-def _suffix_rules(w: Column, rules, condition) -> Column:
-    """CASE over suffixes: the first suffix the word ends with decides."""
+def _suffix_match(w: Column, rules) -> Column:
+    """1-based index of the first listed suffix the word ends with, 0 when none.
+
+    A rule is (suffix, replacement) or ((condition, length), replacement).
+    Only integer literals sit in the branches, which keeps the generated code
+    small enough for the JIT compiler.
+    """
     expr = None
-    for suffix, replacement in rules:
-        stem = _cut(w, len(suffix))
-        value = F.when(condition(stem), F.concat(stem, F.lit(replacement))).otherwise(w)
-        matched = w.endswith(suffix)
-        expr = F.when(matched, value) if expr is None else expr.when(matched, value)
-    return expr.otherwise(w)
+    for k, (suffix, _) in enumerate(rules, start=1):
+        hit = w.endswith(suffix) if isinstance(suffix, str) else suffix[0]
+        expr = F.when(hit, F.lit(k)) if expr is None else expr.when(hit, F.lit(k))
+    return expr.otherwise(F.lit(0))
+
+
+def _apply_match(w: Column, match: Column, rules, condition) -> Column:
+    """Replace the matched suffix when the remaining stem meets ``condition``."""
+    lengths = F.array(*[F.lit(len(s) if isinstance(s, str) else s[1]) for s, _ in rules])
+    replacements = F.array(*[F.lit(r) for _, r in rules])
+    n = F.when(match > 0, F.element_at(lengths, match)).otherwise(F.lit(0))
+    stem = w.substr(F.lit(1), F.length(w) - n)
+    replaced = F.concat(stem, F.element_at(replacements, match))
+    return F.when((match > 0) & condition(stem), replaced).otherwise(w)
 
 
 def mark_consonant_y(word: Column) -> Column:
     """Write every consonant y as Y: a leading y, and any y after a vowel."""
-    return F.regexp_replace(F.regexp_replace(word, "^y", "Y"), "([aeiouy])y", "$1Y")
+    marked = F.regexp_replace(F.regexp_replace(word, "^y", "Y"), "([aeiouy])y", "$1Y")
+    return F.when(word.contains("y"), marked).otherwise(word)
 
 
 def step1a(w: Column) -> Column:
@@ -118,26 +132,14 @@ def step1b_fix(w: Column) -> Column:
 
 
 def step1c(w: Column) -> Column:
-    return F.when(w.rlike("[yY]$") & _cut(w, 1).rlike(HAS_VOWEL),
+    return F.when((w.endswith("y") | w.endswith("Y")) & _cut(w, 1).rlike(HAS_VOWEL),
                   F.concat(_cut(w, 1), F.lit("i"))).otherwise(w)
 
 
-def step2(w: Column) -> Column:
-    return _suffix_rules(w, STEP2_RULES, _m_gt0)
-
-
-def step3(w: Column) -> Column:
-    return _suffix_rules(w, STEP3_RULES, _m_gt0)
-
-
-def step4(w: Column) -> Column:
-    expr = None
-    for suffix in STEP4_SUFFIXES:
-        stem = _cut(w, len(suffix))
-        matched = w.rlike("[st]ion$") if suffix == "ion" else w.endswith(suffix)
-        value = F.when(_m_gt1(stem), stem).otherwise(w)
-        expr = F.when(matched, value) if expr is None else expr.when(matched, value)
-    return expr.otherwise(w)
+def step4_rules(w: Column):
+    """Step 4 as (suffix, "") rules; "ion" only matches after s or t."""
+    return [((w.endswith("sion") | w.endswith("tion"), 3), "") if sfx == "ion" else (sfx, "")
+            for sfx in STEP4_SUFFIXES]
 
 
 def step5(w: Column) -> Column:
@@ -163,8 +165,14 @@ def with_porter_stem(df: DataFrame, token: str, stem: str) -> DataFrame:
         out = out.withColumn(w, step(F.col(w)))
     out = out.withColumn(fix, step1b_needs_fix(F.col(w))).withColumn(w, step1b_strip(F.col(w)))
     out = out.withColumn(w, F.when(F.col(fix), step1b_fix(F.col(w))).otherwise(F.col(w)))
-    for step in (step1c, step2, step3, step4, step5, step5b):
+    out = out.withColumn(w, step1c(F.col(w)))
+    for rules_of, condition in ((lambda c: STEP2_RULES, _m_gt0), (lambda c: STEP3_RULES, _m_gt0),
+                                (step4_rules, _m_gt1)):
+        rules = rules_of(F.col(w))
+        out = out.withColumn(fix, _suffix_match(F.col(w), rules))
+        out = out.withColumn(w, _apply_match(F.col(w), F.col(fix), rules, condition))
+    for step in (step5, step5b):
         out = out.withColumn(w, step(F.col(w)))
     short = F.length(F.col(token)) <= 2
-    result = F.when(short, F.col(token)).otherwise(F.regexp_replace(F.col(w), "Y", "y"))
+    result = F.when(short, F.col(token)).otherwise(F.translate(F.col(w), "Y", "y"))
     return out.withColumn(stem, result).drop(w, fix)

@@ -25,10 +25,16 @@ def tokens_of(items: DataFrame, keys: list[str], carry: list[str] | None = None)
 
 
 def stem_kept_tokens(items: DataFrame, stop: DataFrame, keys: list[str],
-                     carry: list[str] | None = None, order_col: str | None = None) -> DataFrame:
-    """Tokens of each item without stop words, replaced by their stems (column ``stems``)."""
+                     carry: list[str] | None = None, order_col: str | None = None,
+                     side: DataFrame | None = None) -> DataFrame:
+    """Tokens of each item without stop words, replaced by their stems (column ``stems``).
+
+    ``side`` is a stop side already prepared with ``prepared_stop_side``; a
+    stream passes it to avoid preparing the same stop set in every batch.
+    """
     side_cols = ["stopword"] + (["since"] if order_col else [])
-    side = prepared_stop_side(stop.select(*side_cols))
+    if side is None:
+        side = prepared_stop_side(stop.select(*side_cols))
     carry_all = (carry or []) + ([order_col] if order_col else [])
     toks = tokens_of(items, keys, carry_all)
     exploded = explode_tokens(toks, keys, "tokens", carry_all)

@@ -21,6 +21,9 @@ def build_session(master: str | None = None, app_name: str = "tagsift", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # HotSpot does not JIT-compile methods above 8000 bytes of bytecode; a
+        # whole-stage method that large runs faster through the fallback path.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     for k, v in {**defaults, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
         builder = builder.config(k, v)
