@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagsift.operators import features
 from tagsift.operators.corpus import labelled, unlabelled
 from tagsift.operators.joins import checkpointed
-from tagsift.operators.rocchio import RocchioModel, fit
+from tagsift.operators.rocchio import RocchioModel, fit, term_statistics
 from tagsift.operators.store import QuestionStore
 from tagsift.plans.inputs import inputs
 from tagsift.session import new_run_folder
@@ -112,6 +112,15 @@ def question_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.wide_rows(labelled(inputs(spark, folder).corpus()))
 
 
+def question_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word and label: labelled questions containing the word, and its summed count.
+
+    These statistics add up across corpora, which is how the self-training
+    stream grows its model poll by poll.
+    """
+    return term_statistics(labelled(inputs(spark, folder).corpus()))
+
+
 def _model(q: DataFrame, **options) -> RocchioModel:
     return fit(labelled(q), **options)
 

@@ -152,3 +152,148 @@ def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def preprocess_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: newest version of each question as stems, with tags and label in force."""
     return inputs(spark, folder).corpus().select("question_id", "stems", "tags", "label")
+
+
+# DuckDB statements of what some of these jobs return, over views named like
+# the input tables.  The tests run them beside the Spark jobs and compare.
+
+READ_QUESTIONS_SQL = r"""
+WITH pages AS (
+  SELECT page_id, any_value(fetched_at) AS fetched_at, any_value(payload) AS payload
+  FROM question_pages GROUP BY page_id
+), arrays AS (
+  SELECT page_id, fetched_at, json_extract(payload, '$.items') AS items
+  FROM pages
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT'
+                  AND json_type(payload, '$.items') = 'ARRAY' ELSE false END
+), numbered AS (
+  SELECT page_id, fetched_at, items, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i FROM arrays
+), items AS (
+  SELECT page_id, fetched_at, i AS position, json_extract(items, '$[' || i || ']') AS item FROM numbered
+)
+SELECT page_id, CAST(position AS INTEGER) AS position, fetched_at,
+       CAST(item->>'$.question_id' AS BIGINT) AS question_id,
+       coalesce(item->>'$.title', '') AS title,
+       coalesce(item->>'$.body', '') AS body,
+       coalesce(CASE WHEN json_type(item, '$.tags') = 'ARRAY'
+                     THEN json_extract_string(item, '$.tags[*]') END, []::VARCHAR[]) AS tags,
+       to_timestamp(CAST(item->>'$.creation_date' AS BIGINT)) AS creation_date,
+       to_timestamp(CAST(item->>'$.last_activity_date' AS BIGINT)) AS last_activity_date
+FROM items
+WHERE item->>'$.question_id' IS NOT NULL
+"""
+
+VALIDATE_QUESTION_PAGES_SQL = r"""
+WITH pages AS (
+  SELECT page_id, any_value(requested_id) AS requested_id, any_value(fetched_at) AS fetched_at,
+         any_value(payload) AS payload
+  FROM question_pages GROUP BY page_id
+), typed AS (
+  SELECT *,
+         CASE WHEN json_valid(payload) THEN json_type(payload) END AS kind,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+              THEN json_type(payload, '$.items') END AS items_kind
+  FROM pages
+), s AS (
+  SELECT *,
+         CASE WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+              WHEN items_kind IS DISTINCT FROM 'ARRAY' THEN 'error'
+              WHEN json_array_length(payload, '$.items') = 0 THEN 'empty'
+              ELSE 'ok' END AS status
+  FROM typed
+)
+SELECT page_id, requested_id, fetched_at, status,
+       CAST(CASE WHEN status = 'ok' THEN json_array_length(payload, '$.items') ELSE 0 END AS INTEGER) AS items,
+       CAST(CASE WHEN status = 'ok' THEN
+            list_count(list_filter(json_extract(payload, '$.items[*]'),
+                                   lambda x: (x->>'$.title') IS NULL OR (x->>'$.body') IS NULL))
+            ELSE 0 END AS INTEGER) AS missing_text
+FROM s
+"""
+
+LATEST_QUESTION_VERSIONS_SQL = r"""
+WITH items AS (""" + READ_QUESTIONS_SQL + r"""), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY question_id
+      ORDER BY last_activity_date DESC NULLS LAST, fetched_at DESC, page_id DESC, position ASC) AS rn
+  FROM items
+)
+SELECT question_id, page_id, position, fetched_at, title, body, tags, creation_date, last_activity_date
+FROM ranked WHERE rn = 1
+"""
+
+CURRENT_LABELS_SQL = r"""
+WITH r AS (
+  SELECT request_id, any_value(question_id) AS question_id, any_value(label) AS label,
+         any_value(requested_at) AS requested_at
+  FROM label_requests WHERE label IN (0, 1) GROUP BY request_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY requested_at DESC, request_id DESC) AS rn,
+         count(*) OVER (PARTITION BY question_id) AS requests
+  FROM r
+)
+SELECT question_id, CAST(label AS INTEGER) AS label, request_id, requests FROM ranked WHERE rn = 1
+"""
+
+LABEL_QUESTIONS_SQL = r"""
+SELECT v.question_id, v.title, v.body, v.tags, l.label
+FROM (""" + LATEST_QUESTION_VERSIONS_SQL + r""") v JOIN (""" + CURRENT_LABELS_SQL + r""") l USING (question_id)
+"""
+
+FEED_QUESTION_IDS_SQL = r"""
+WITH polls AS (
+  SELECT poll_id, any_value(polled_at) AS polled_at, any_value(payload) AS payload
+  FROM feed_polls GROUP BY poll_id
+), arrays AS (
+  SELECT poll_id, polled_at, json_extract(payload, '$.items') AS items
+  FROM polls
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT'
+                  AND json_type(payload, '$.items') = 'ARRAY' ELSE false END
+), numbered AS (
+  SELECT poll_id, polled_at, items, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i FROM arrays
+)
+SELECT poll_id, polled_at, CAST(i AS INTEGER) AS position,
+       CAST(json_extract(items, '$[' || i || ']')->>'$.question_id' AS BIGINT) AS question_id
+FROM numbered
+WHERE json_extract(items, '$[' || i || ']')->>'$.question_id' IS NOT NULL
+"""
+
+NEW_FEED_IDS_SQL = r"""
+WITH ids AS (""" + FEED_QUESTION_IDS_SQL + r"""),
+known AS (
+  SELECT id AS question_id FROM question_store
+  UNION SELECT question_id FROM (""" + CURRENT_LABELS_SQL + r""")
+), fresh AS (
+  SELECT * FROM ids WHERE question_id NOT IN (SELECT question_id FROM known WHERE question_id IS NOT NULL)
+)
+SELECT question_id, min(poll_id) AS first_poll_id, arg_min(polled_at, poll_id) AS first_polled_at,
+       count(DISTINCT poll_id) AS polls
+FROM fresh GROUP BY question_id
+"""
+
+SCAN_STOP_WORDS_SQL = "SELECT stopword FROM stop_list"
+
+TAG_STOP_WORDS_SQL = r"""
+SELECT DISTINCT stopword FROM (
+  SELECT stopword FROM stop_list
+  UNION ALL SELECT unnest(tags) AS stopword FROM (""" + READ_QUESTIONS_SQL + r""")
+) WHERE stopword IS NOT NULL
+"""
+
+STRIP_MARKUP_SQL = r"""
+SELECT page_id, position,
+       regexp_replace(regexp_replace(regexp_replace(title || ' ' || body,
+           '<a [^>]*/>', ' ', 'g'), '(?s)<code>.*?</code>', ' ', 'g'), '<[^>]*>', ' ', 'g') AS text
+FROM (""" + READ_QUESTIONS_SQL + r""")
+"""
+
+NORMALIZE_TEXT_SQL = r"""
+SELECT page_id, position,
+       regexp_replace(regexp_replace(lower(regexp_replace(text,
+           '[\n\r\t0-9"/&\\#\-''=()?:!.,;{}*\[\]]', ' ', 'g')), ' {2,}', ' ', 'g'), '^ | $', '', 'g') AS text
+FROM (""" + STRIP_MARKUP_SQL + r""")
+"""
+
+TOKENIZE_SQL = r"""
+SELECT page_id, position, list_filter(string_split(text, ' '), lambda x: x <> '') AS tokens
+FROM (""" + NORMALIZE_TEXT_SQL + r""")
+"""
