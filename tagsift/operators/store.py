@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tagsift.operators.features import document_frequency_of_rows
 from tagsift.sources import schemas
 
 _VERSION = re.compile(r"/v=(\d+)/")
@@ -87,10 +88,14 @@ class QuestionStore:
     def create(self, seed: dict[str, DataFrame] | None = None) -> "QuestionStore":
         """Create the question, dictionary and stop-word tables when missing.
 
-        ``seed`` gives initial rows per table.  Tables that exist are left as
-        they are, so creating twice changes nothing.
+        ``seed`` gives initial rows per table; without a dictionary seed the
+        dictionary is counted from the seeded questions, so it always matches
+        the stored questions.  Tables that exist are left as they are, so
+        creating twice changes nothing.
         """
-        seed = seed or {}
+        seed = dict(seed or {})
+        if "dictionary" not in seed and seed.get("questions") is not None:
+            seed["dictionary"] = document_frequency_of_rows(seed["questions"])
         for table, schema in SCHEMAS.items():
             if not self.exists(table):
                 rows = seed.get(table)
