@@ -80,3 +80,63 @@ def test_holdout_accuracy(spark, case):
     got = model_jobs.holdout_accuracy(spark, folder).first()
     assert (got["held_out"], got["correct"], got["majority_correct"]) == (
         len(test), correct, sum(1 for v in test.values() if v["label"] == majority))
+
+
+def _labelled_docs(corpus):
+    return {q: (v["stems"], v["label"]) for q, v in corpus.items() if v["label"] is not None}
+
+
+def test_term_statistics_jobs(spark, case):
+    folder, _, _, corpus = case
+    from collections import Counter
+    docs = _labelled_docs(corpus)
+    df = Counter(w for s, _ in docs.values() for w in set(s))
+    assert dict(map(tuple, model_jobs.document_frequency(spark, folder).collect())) == dict(df)
+    assert dict(map(tuple, model_jobs.frequent_terms(spark, folder).collect())) == {
+        w: c for w, c in df.items() if c >= 2}
+    tf = {(r["question_id"], r["word"]): r["tf"] for r in model_jobs.term_frequency(spark, folder).collect()}
+    assert tf == {(q, w): c for q, v in corpus.items() for w, c in Counter(v["stems"]).items()}
+    stats = model_jobs.corpus_statistics(spark, folder).first().asDict()
+    assert stats == {
+        "questions": len(corpus), "labelled": len(docs),
+        "tokens": sum(len(v["stems"]) for v in corpus.values()),
+        "term_rows": sum(len(set(v["stems"])) for v in corpus.values()),
+        "dictionary_words": len(df), "vocabulary": sum(1 for c in df.values() if c >= 2),
+        "label_0": sum(1 for _, lab in docs.values() if lab == 0),
+        "label_1": sum(1 for _, lab in docs.values() if lab == 1)}
+
+
+@pytest.mark.parametrize("integer", [False, True])
+def test_tf_idf(spark, case, integer):
+    import math
+    from collections import Counter
+    folder, _, _, corpus = case
+    docs = _labelled_docs(corpus)
+    n = len(docs)
+    df = Counter(w for s, _ in docs.values() for w in set(s))
+    job = model_jobs.tf_idf_integer if integer else model_jobs.tf_idf
+    got = {(r["question_id"], r["word"]): r["weight"] for r in job(spark, folder).collect()}
+    want = {(q, w): c * math.log(math.floor(n / df[w]) if integer else n / df[w])
+            for q, v in corpus.items() for w, c in Counter(v["stems"]).items() if w in df}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12) for k in want)
+
+
+def test_centroids_and_sums(spark, case, workdir):
+    folder, _, _, corpus = case
+    cents, idf, sizes = bf.fit(_labelled_docs(corpus))
+    got = {(r["label"], r["word"]): r["weight"] for r in model_jobs.centroids(spark, folder).collect()}
+    want = {(lab, w): v for lab, c in cents.items() for w, v in c.items()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12) for k in want)
+    sums = {(r["label"], r["word"]): r["weight_sum"] for r in model_jobs.centroid_sums(spark, folder).collect()}
+    assert all(sums[k] == pytest.approx(want[k] * sizes[k[0]], rel=1e-9, abs=1e-12) for k in want)
+
+
+def test_stem_tokens_and_flags(spark, case):
+    folder, _, _, _ = case
+    for r in text_jobs.stem_tokens(spark, folder).collect():
+        assert r["stem"] == bf.stem(r["token"])
+    flags = {r["token"]: r["is_stop"] for r in text_jobs.flag_stop_words(spark, folder).collect()}
+    kept = {t for r in text_jobs.remove_stop_words(spark, folder).collect() for t in r["tokens"]}
+    assert all(not flags[t] for t in kept)
