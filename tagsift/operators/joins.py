@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagsift.session import checkpoint_dir
+
 # A side with at most this many rows is shipped to every task instead of
 # shuffling the large side.  Stop words, tags and vocabularies stay far below
 # it; beyond it the join falls back to a shuffle join, where adaptive query
@@ -13,8 +17,32 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage with a Parquet table in the checkpoint folder.
+
+    One job writes the table and later reads prune columns and push filters
+    into it.  (``Dataset.checkpoint`` would run the plan a second time to
+    write its files unless the data were cached first.)  The folder is the
+    shared one the session names, so the table survives losing an executor.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tagsift-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def checkpointed_by(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """As :func:`checkpointed`, stored as a table bucketed by ``key``.
+
+    Reading it back keeps the hash partitioning on ``key``, so aggregations
+    and joins keyed by it (per-question term counts, per-question scores)
+    run without another shuffle.  ``buckets`` defaults to the session's
+    shuffle partitions.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"tagsift_{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tagsift-tables/{name}"
+    df.write.bucketBy(n, key).option("path", path).saveAsTable(name)
+    return spark.table(name)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

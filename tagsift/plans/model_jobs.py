@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators import features
 from tagsift.operators.corpus import labelled, unlabelled
-from tagsift.operators.joins import checkpointed
+from tagsift.operators.joins import checkpointed_by
 from tagsift.operators.rocchio import RocchioModel, fit, term_statistics
 from tagsift.operators.store import QuestionStore
 from tagsift.plans.inputs import inputs
@@ -15,8 +15,8 @@ from tagsift.session import new_run_folder
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus, computed once and checkpointed, for jobs that read it several times."""
-    return checkpointed(inputs(spark, folder).corpus())
+    """The corpus, computed once and stored bucketed by question_id, for jobs that read it several times."""
+    return checkpointed_by(inputs(spark, folder).corpus(), "question_id")
 
 
 def _n(q: DataFrame) -> int:

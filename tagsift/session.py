@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# JVM option letting HotSpot compile large generated methods.  Without it, set
+# spark.sql.codegen.hugeMethodLimit=8000 so such stages fall back instead.
+JIT_OPTION = "-XX:-DontCompileHugeMethods"
+
 # Session setting naming the folder where jobs keep their stores and outputs.
 ROOT_SETTING = "spark.tagsift.root"
 
@@ -21,9 +25,10 @@ def build_session(master: str | None = None, app_name: str = "tagsift", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        # HotSpot does not JIT-compile methods above 8000 bytes of bytecode; a
-        # whole-stage method that large runs faster through the fallback path.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Stemming compiles to whole-stage methods above 8000 bytes of
+        # bytecode, which HotSpot leaves uncompiled unless told otherwise.
+        "spark.driver.extraJavaOptions": JIT_OPTION,
+        "spark.executor.extraJavaOptions": JIT_OPTION,
     }
     for k, v in {**defaults, **{k.replace("__", "."): v for k, v in conf.items()}}.items():
         builder = builder.config(k, v)
