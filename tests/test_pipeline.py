@@ -140,3 +140,29 @@ def test_stem_tokens_and_flags(spark, case):
     flags = {r["token"]: r["is_stop"] for r in text_jobs.flag_stop_words(spark, folder).collect()}
     kept = {t for r in text_jobs.remove_stop_words(spark, folder).collect() for t in r["tokens"]}
     assert all(not flags[t] for t in kept)
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_remove_stop_words(spark, case, ordered):
+    folder, pages, _, _ = case
+    words = {r[0] for r in default_stop_words(spark).collect()}
+    stored = {r["stopword"] for r in spark.read.parquet(f"{folder}/stop_list.parquet").collect()}
+    items = bf.parse_items(pages)
+    first_seen = {}
+    for it in items:
+        for t in it["tags"]:
+            if t is not None and (t not in first_seen or it["fetched_at"] < first_seen[t]):
+                first_seen[t] = it["fetched_at"]
+
+    def stops(token, at):
+        if token in words or token in stored:
+            return True
+        if token not in first_seen:
+            return False
+        return (not ordered) or at >= first_seen[token]
+
+    want = {(it["page_id"], it["position"]): [t for t in bf.clean_tokens(it["title"], it["body"])
+                                              if not stops(t, it["fetched_at"])] for it in items}
+    job = text_jobs.remove_stop_words_ordered if ordered else text_jobs.remove_stop_words
+    got = {(r["page_id"], r["position"]): r["tokens"] for r in job(spark, folder).collect()}
+    assert got == want
