@@ -80,7 +80,7 @@ def question_items(pages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def all_tags(pages: DataFrame) -> DataFrame:
     """Distinct tags over every item of every landed response, verbatim (column ``tag``)."""
-    parsed = pages.select(parse_payload(F.col("payload")).alias("p"))
+    parsed = pages.select(parse_payload(F.col("payload"), schemas.PAGE_TAGS).alias("p"))
     items = parsed.select(F.explode(F.col("p.items")).alias("item")).where(F.col("item.question_id").isNotNull())
     return items.select(F.explode(F.col("item.tags")).alias("tag")).where(F.col("tag").isNotNull()).distinct()
 

@@ -14,6 +14,12 @@ ITEM = T.StructType([
 # One API response: only the fields the library uses are declared.
 PAGE = T.StructType([T.StructField("items", T.ArrayType(ITEM))])
 
+# The same response read for its tags only; the text fields are never built.
+PAGE_TAGS = T.StructType([T.StructField("items", T.ArrayType(T.StructType([
+    T.StructField("question_id", T.LongType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+])))])
+
 FEED_ITEM = T.StructType([
     T.StructField("question_id", T.LongType()),
     T.StructField("last_activity_date", T.LongType()),
