@@ -1,7 +1,7 @@
 """Porter stemming (M.F. Porter, "An algorithm for suffix stripping", 1980)
 as staged native Spark expressions.
 
-The stemmer follows the widely published reference implementation of the
+The stemmer follows the implementation Porter himself published for the
 algorithm, including its three departures from the paper: words of one or two
 characters are left alone, step 2 maps ``bli`` to ``ble`` (instead of
 ``abli`` to ``able``) and step 2 adds ``logi`` to ``log``.  Within a step the

@@ -184,7 +184,7 @@ def classify_truncated(spark: SparkSession, folder: str) -> DataFrame:
     return _classify(spark, folder, truncate=True)
 
 
-def classify_reference_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+def classify_legacy_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     """Integer idf, vocabulary divisor and floored distances together."""
     return _classify(spark, folder, integer_idf=True, vocabulary_divisor=True, truncate=True)
 
