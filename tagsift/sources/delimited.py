@@ -6,6 +6,8 @@ contain one is refused (returned as a reject) instead of being written wrongly.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,13 @@ def split_exportable(questions: DataFrame, field: str = FIELD_DELIMITER,
 def parse_lines(lines: DataFrame, field: str = FIELD_DELIMITER,
                 item: str = ITEM_DELIMITER) -> tuple[DataFrame, DataFrame]:
     """(questions, rejects): typed rows from lines with exactly four fields; other lines rejected."""
-    parts = F.split(F.col("line"), "\\" + field if field in ".$|()[]{}^?*+\\" else field, -1)
+    parts = F.split(F.col("line"), re.escape(field), -1)
     with_parts = lines.select("line", parts.alias("f"))
     good = with_parts.where(F.size("f") == 4)
 
     def items(c: Column) -> Column:
         return F.when(c == "", F.array().cast("array<string>")).otherwise(
-            F.split(c, "\\" + item if item in ".$|()[]{}^?*+\\" else item, -1))
+            F.split(c, re.escape(item), -1))
 
     rows = good.select(
         F.col("f")[0].try_cast("bigint").alias("id"),
