@@ -166,3 +166,29 @@ def test_remove_stop_words(spark, case, ordered):
     job = text_jobs.remove_stop_words_ordered if ordered else text_jobs.remove_stop_words
     got = {(r["page_id"], r["position"]): r["tokens"] for r in job(spark, folder).collect()}
     assert got == want
+
+
+def test_small_model_queries(spark, case):
+    import math
+    from collections import Counter
+    folder, _, _, corpus = case
+    docs = _labelled_docs(corpus)
+    assert model_jobs.corpus_size(spark, folder).first()["n"] == len(docs)
+    assert dict(map(tuple, model_jobs.class_sizes(spark, folder).collect())) == dict(
+        Counter(lab for _, lab in docs.values()))
+    df = Counter(w for s, _ in docs.values() for w in set(s))
+    unl_words = {w for v in corpus.values() if v["label"] is None for w in v["stems"]}
+    assert dict(map(tuple, model_jobs.lookup_df(spark, folder).collect())) == {w: df.get(w, 0) for w in unl_words}
+    wide = {r["id"]: r for r in model_jobs.question_wide_rows(spark, folder).collect()}
+    assert set(wide) == set(docs)
+    for q, (stems, lab) in docs.items():
+        assert wide[q]["row_key"] == f"{lab}-{q}"
+        assert wide[q]["body"] == dict(Counter(stems))
+        assert wide[q]["tags"] == {t: 1 for t in corpus[q]["tags"] if t is not None}
+    n = len(docs)
+    vectors = {r["question_id"]: r["vector"] for r in model_jobs.question_vectors(spark, folder).collect()}
+    assert set(vectors) == set(corpus)
+    for q, v in corpus.items():
+        want = {w: c * math.log(n / df[w]) for w, c in Counter(v["stems"]).items() if w in df}
+        assert vectors[q].keys() == want.keys()
+        assert all(vectors[q][w] == pytest.approx(want[w], rel=1e-9, abs=1e-12) for w in want)
