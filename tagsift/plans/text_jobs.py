@@ -155,11 +155,12 @@ def preprocess_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # DuckDB statements of what some of these jobs return, over views named like
-# the input tables.  The tests run them beside the Spark jobs and compare.
+# the input tables.  Timestamps come out as UTC wall-clock values, as Spark
+# gives them with a UTC session.  The tests run them beside the jobs and compare.
 
 READ_QUESTIONS_SQL = r"""
 WITH pages AS (
-  SELECT page_id, any_value(fetched_at) AS fetched_at, any_value(payload) AS payload
+  SELECT page_id, timezone('UTC', any_value(fetched_at)) AS fetched_at, any_value(payload) AS payload
   FROM question_pages GROUP BY page_id
 ), arrays AS (
   SELECT page_id, fetched_at, json_extract(payload, '$.items') AS items
@@ -177,15 +178,15 @@ SELECT page_id, CAST(position AS INTEGER) AS position, fetched_at,
        coalesce(item->>'$.body', '') AS body,
        coalesce(CASE WHEN json_type(item, '$.tags') = 'ARRAY'
                      THEN json_extract_string(item, '$.tags[*]') END, []::VARCHAR[]) AS tags,
-       to_timestamp(CAST(item->>'$.creation_date' AS BIGINT)) AS creation_date,
-       to_timestamp(CAST(item->>'$.last_activity_date' AS BIGINT)) AS last_activity_date
+       timezone('UTC', to_timestamp(CAST(item->>'$.creation_date' AS BIGINT))) AS creation_date,
+       timezone('UTC', to_timestamp(CAST(item->>'$.last_activity_date' AS BIGINT))) AS last_activity_date
 FROM items
 WHERE item->>'$.question_id' IS NOT NULL
 """
 
 VALIDATE_QUESTION_PAGES_SQL = r"""
 WITH pages AS (
-  SELECT page_id, any_value(requested_id) AS requested_id, any_value(fetched_at) AS fetched_at,
+  SELECT page_id, any_value(requested_id) AS requested_id, timezone('UTC', any_value(fetched_at)) AS fetched_at,
          any_value(payload) AS payload
   FROM question_pages GROUP BY page_id
 ), typed AS (
@@ -241,7 +242,7 @@ FROM (""" + LATEST_QUESTION_VERSIONS_SQL + r""") v JOIN (""" + CURRENT_LABELS_SQ
 
 FEED_QUESTION_IDS_SQL = r"""
 WITH polls AS (
-  SELECT poll_id, any_value(polled_at) AS polled_at, any_value(payload) AS payload
+  SELECT poll_id, timezone('UTC', any_value(polled_at)) AS polled_at, any_value(payload) AS payload
   FROM feed_polls GROUP BY poll_id
 ), arrays AS (
   SELECT poll_id, polled_at, json_extract(payload, '$.items') AS items
