@@ -174,3 +174,24 @@ def import_questions_text(spark: SparkSession, folder: str, out: str | None = No
     rows, rejects = parse_lines(lines)
     rejects.write.mode("errorifexists").parquet(f"{root}/import_rejects")
     return rows
+
+
+# DuckDB statements of the text export and its round trip, over a view of
+# the stored questions named question_store.
+
+EXPORT_QUESTIONS_TEXT_SQL = r"""
+SELECT concat_ws(',', CAST(id AS VARCHAR), array_to_string(body, '-'), array_to_string(tags, '-'),
+                 coalesce(CAST(label AS VARCHAR), '')) AS line
+FROM question_store
+WHERE NOT coalesce(list_bool_or(list_transform(body || tags,
+          lambda x: contains(coalesce(x, ''), ',') OR contains(coalesce(x, ''), '-'))), false)
+"""
+
+IMPORT_QUESTIONS_TEXT_SQL = r"""
+WITH parts AS (SELECT string_split(line, ',') AS f FROM (""" + EXPORT_QUESTIONS_TEXT_SQL + r"""))
+SELECT CAST(f[1] AS BIGINT) AS id,
+       CASE WHEN f[2] = '' THEN []::VARCHAR[] ELSE string_split(f[2], '-') END AS body,
+       CASE WHEN f[3] = '' THEN []::VARCHAR[] ELSE string_split(f[3], '-') END AS tags,
+       CAST(nullif(f[4], '') AS INTEGER) AS label
+FROM parts WHERE len(f) = 4
+"""

@@ -298,3 +298,14 @@ TOKENIZE_SQL = r"""
 SELECT page_id, position, list_filter(string_split(text, ' '), lambda x: x <> '') AS tokens
 FROM (""" + NORMALIZE_TEXT_SQL + r""")
 """
+
+CLEAN_TOKENS_SQL = r"""
+WITH v AS (""" + LATEST_QUESTION_VERSIONS_SQL + r""")
+SELECT question_id,
+       list_filter(string_split(regexp_replace(regexp_replace(lower(regexp_replace(
+           regexp_replace(regexp_replace(regexp_replace(title || ' ' || body,
+               '<a [^>]*/>', ' ', 'g'), '(?s)<code>.*?</code>', ' ', 'g'), '<[^>]*>', ' ', 'g'),
+           '[\n\r\t0-9"/&\\#\-''=()?:!.,;{}*\[\]]', ' ', 'g')), ' {2,}', ' ', 'g'), '^ | $', '', 'g'), ' '),
+           lambda x: x <> '') AS tokens
+FROM v
+"""

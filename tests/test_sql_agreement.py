@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tagsift.plans import text_jobs
+from tagsift.plans import store_jobs, text_jobs
 
 TABLES = ["question_pages", "feed_polls", "label_requests", "question_store", "stop_list"]
 CASES = [
@@ -22,6 +22,9 @@ CASES = [
     (text_jobs.strip_markup, text_jobs.STRIP_MARKUP_SQL),
     (text_jobs.normalize_text, text_jobs.NORMALIZE_TEXT_SQL),
     (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
+    (text_jobs.clean_tokens, text_jobs.CLEAN_TOKENS_SQL),
+    (store_jobs.export_questions_text, store_jobs.EXPORT_QUESTIONS_TEXT_SQL),
+    (store_jobs.import_questions_text, store_jobs.IMPORT_QUESTIONS_TEXT_SQL),
 ]
 
 
