@@ -59,7 +59,8 @@ def feed_question_ids(spark: SparkSession, folder: str) -> DataFrame:
 def new_feed_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Feed ids not stored and not labelled yet, each once, with their first poll."""
     src = inputs(spark, folder)
-    ids = feed_ids(src.polls)
+    # A minimum and a distinct count per question do not change with repeated polls.
+    ids = feed_ids(src.polls, dedupe=False)
     known = src.store.select(F.col("id").alias("question_id")).unionByName(src.labels().select("question_id"))
     fresh = ids.join(known, "question_id", "left_anti")
     first = F.min(F.struct("poll_id", "polled_at"))

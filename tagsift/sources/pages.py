@@ -112,9 +112,14 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_question_ids(polls: DataFrame) -> DataFrame:
-    """Question ids of each distinct feed poll in feed order (poll_id, polled_at, position, question_id)."""
-    parsed = distinct_pages(polls, "poll_id").select(
+def feed_question_ids(polls: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Question ids of each distinct feed poll in feed order (poll_id, polled_at, position, question_id).
+
+    Callers whose result does not change with repeated polls (a minimum or a
+    distinct count per question) pass ``dedupe=False`` to skip that shuffle.
+    """
+    src = distinct_pages(polls, "poll_id") if dedupe else polls
+    parsed = src.select(
         "poll_id", "polled_at", parse_payload(F.col("payload"), schemas.FEED).alias("p"))
     items = parsed.select("poll_id", "polled_at", F.posexplode(F.col("p.items")).alias("position", "item"))
     return (items.where(F.col("item.question_id").isNotNull())
