@@ -15,6 +15,10 @@ from tagsift.session import checkpoint_dir
 # execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Catalog database holding the bucketed tables that cut lineage; its files live
+# in the checkpoint folder, apart from the user's own databases.
+WORK_DATABASE = "tagsift_work"
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a Parquet table in the checkpoint folder.
@@ -39,9 +43,10 @@ def checkpointed_by(df: DataFrame, key: str, buckets: int | None = None) -> Data
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"tagsift_{uuid.uuid4().hex}"
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tagsift-tables/{name}"
-    df.write.bucketBy(n, key).option("path", path).saveAsTable(name)
+    root = f"{checkpoint_dir(spark).rstrip('/')}/tagsift-tables"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{root}'")
+    name = f"{WORK_DATABASE}.t_{uuid.uuid4().hex}"
+    df.write.bucketBy(n, key).option("path", f"{root}/{name.split('.')[1]}").saveAsTable(name)
     return spark.table(name)
 
 
