@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 MEASURE_ABOVE_0 = r"[aeiouy][^aeiouy]"
 MEASURE_ABOVE_1 = r"(?s)[aeiouy][^aeiouy].*[aeiouy][^aeiouy]"
 HAS_VOWEL = r"[aeiouy]"
-ENDS_CVC = r"[^aeiouy][aeiouy][^aeiouywxY]$"
-ENDS_DOUBLE_CONSONANT = r"([^aeiouy])\1$"
+ENDS_CVC = r"[^aeiouy][aeiouy][^aeiouywxY]\z"
+ENDS_DOUBLE_CONSONANT = r"([^aeiouy])\1\z"
 
 # Step 2 rules in order: (suffix, replacement), applied when the stem has m > 0.
 STEP2_RULES = [
@@ -125,7 +125,7 @@ def step1b_strip(w: Column) -> Column:
 def step1b_fix(w: Column) -> Column:
     double = w.rlike(ENDS_DOUBLE_CONSONANT)
     return (F.when(w.endswith("at") | w.endswith("bl") | w.endswith("iz"), F.concat(w, F.lit("e")))
-            .when(double & ~w.rlike("[lsz]$"), _cut(w, 1))
+            .when(double & ~w.rlike(r"[lsz]\z"), _cut(w, 1))
             .when(double, w)
             .when(_m_eq1(w) & w.rlike(ENDS_CVC), F.concat(w, F.lit("e")))
             .otherwise(w))

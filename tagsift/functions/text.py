@@ -56,7 +56,7 @@ def normalize_text(text: Column | str) -> Column:
     collapse runs of spaces and trim."""
     t = F.lower(F.regexp_replace(_col(text), BREAK_CHARS, " "))
     t = F.regexp_replace(t, " {2,}", " ")
-    return F.regexp_replace(t, "^ | $", "")
+    return F.trim(t)
 
 
 def tokenize(text: Column | str) -> Column:

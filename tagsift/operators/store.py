@@ -1,27 +1,26 @@
-"""A versioned question store on plain Parquet.
+"""A question store on plain Parquet with one atomic commit for all its tables.
 
 Tables: ``questions`` (id, body, tags, label), ``dictionary`` (word, df),
 ``stop_words`` (stopword), plus any job output such as ``quarantine`` or
-``predictions``.  Each table lives in ``<root>/<table>/v=<n>``.  A rewrite goes
-to a new version folder and readers take the newest one, so a job never
-overwrites its own input and a failed write leaves the current version intact.
-An append adds files to the current version.  The store assumes one writer.
+``predictions``.  Data go to folders of their own, named at random.  A manifest then
+names the folders that make up each table, and only the newest manifest counts.  So a
+job never overwrites its own input, several tables change together or not at
+all, and what a failed job has written is never read and never in the way.
+The store assumes one writer.
 """
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from tagsift.operators.features import document_frequency_of_rows
 from tagsift.sources import schemas
 
-_VERSION = re.compile(r"/v=(\d+)/")
-
 SCHEMAS = {
     "questions": schemas.QUESTIONS,
     "dictionary": schemas.DICTIONARY,
@@ -34,55 +33,69 @@ class QuestionStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table_root(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def current_version(self, table: str) -> int | None:
-        """Newest version number of ``table``, or None when it has none.
-
-        Versions are found from the files the table's folder lists, so an
-        empty version (written with its schema only) still counts.
-        """
-        try:
-            files = self.spark.read.parquet(self._table_root(table)).inputFiles()
-        except AnalysisException:
-            return None
-        versions = [int(m.group(1)) for m in (_VERSION.search(f) for f in files) if m]
-        return max(versions) if versions else None
-
-    def location(self, table: str) -> str | None:
-        v = self.current_version(table)
-        return None if v is None else f"{self._table_root(table)}/v={v}"
+    def _file_system(self):
+        """The Hadoop file system of the store, and its class of paths."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _newest_manifest(self) -> int:
+        fs, path = self._file_system()
+        folder = path(f"{self.root}/manifests")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n) for n in names if n.isdigit()), default=-1)
+
+    def tables(self) -> dict[str, list[str]]:
+        """The folders of each table."""
+        newest = self._newest_manifest()
+        if newest < 0:
+            return {}
+        return json.loads(self.spark.read.text(f"{self.root}/manifests/{newest}", wholetext=True).first()["value"])
+
+    def _commit(self, tables: dict[str, list[str]]) -> None:
+        """Publish a manifest; renaming it makes it visible as a whole."""
+        fs, path = self._file_system()
+        draft = path(f"{self.root}/manifests/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(tables).encode()))
+        out.close()
+        if not fs.rename(draft, path(f"{self.root}/manifests/{self._newest_manifest() + 1}")):
+            raise OSError(f"the manifest of {self.root} can't be published")
+
+    def _put(self, table: str, df: DataFrame) -> str:
+        folder = f"{table}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        return folder
 
     def exists(self, table: str) -> bool:
-        return self.current_version(table) is not None
+        return table in self.tables()
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of ``table``; an empty frame with ``schema`` when absent."""
-        loc = self.location(table)
+        """The rows of ``table``; an empty frame with ``schema`` when absent."""
+        folders = self.tables().get(table)
         schema = schema or SCHEMAS.get(table)
-        if loc is None:
+        if folders is None:
             if schema is None:
                 raise ValueError(f"table {table} does not exist and has no declared schema")
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(loc)
+        df = self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
         return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables in one commit."""
+        self._commit(self.tables() | {name: [self._put(name, df)] for name, df in tables.items()})
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and return the stored table."""
-        v = self.current_version(table)
-        path = f"{self._table_root(table)}/v={0 if v is None else v + 1}"
-        df.write.mode("errorifexists").parquet(path)
+        """Replace ``table`` by ``df`` and return the stored table."""
+        self.write_all({table: df})
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to the current version of ``table``."""
-        loc = self.location(table)
-        if loc is None:
-            return self.write(table, df)
+        """Add the rows of ``df`` to ``table``."""
         schema = SCHEMAS.get(table)
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
-        rows.write.mode("append").parquet(loc)
+        added = self._put(table, rows)
+        tables = self.tables()
+        self._commit(tables | {table: [*tables.get(table, []), added]})
         return self.read(table)
 
     def create(self, seed: dict[str, DataFrame] | None = None) -> "QuestionStore":
@@ -96,12 +109,16 @@ class QuestionStore:
         seed = dict(seed or {})
         if "dictionary" not in seed and seed.get("questions") is not None:
             seed["dictionary"] = document_frequency_of_rows(seed["questions"])
+        present = self.tables()
+        missing = {}
         for table, schema in SCHEMAS.items():
-            if not self.exists(table):
+            if table not in present:
                 rows = seed.get(table)
                 if rows is None:
                     rows = self.spark.createDataFrame([], schema)
-                self.write(table, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+                missing[table] = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if missing:
+            self.write_all(missing)
         return self
 
 

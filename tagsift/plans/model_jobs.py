@@ -205,6 +205,21 @@ def train_centroids(spark: SparkSession, folder: str, out: str | None = None) ->
     return RocchioModel.load(spark, path).centroids()
 
 
+def classify_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Label the stored questions with the saved model, beside the labels they were stored with.
+
+    The model is fitted and saved once, and scoring uses what was saved.  Every stored row gets a
+    row, copies included; stems count as they are stored.
+    """
+    out = out or new_run_folder(spark, "model")
+    train_centroids(spark, folder, out)
+    stored = checkpointed(inputs(spark, folder).store.withColumn("row", F.monotonically_increasing_id()))
+    stems = F.filter(F.coalesce("body", F.array().cast("array<string>")), lambda w: w.isNotNull() & (w != ""))
+    scored = RocchioModel.load(spark, f"{out}/model").classify(stored.select("row", stems.alias("stems")), "row")
+    return stored.join(scored, "row").select(
+        "id", F.col("label").alias("stored_label"), "distance_0", "distance_1", "prediction")
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Train without the labelled questions whose id is divisible by 5, then score those."""
     q = corpus(spark, folder)

@@ -131,24 +131,24 @@ def ingest(src: Inputs, store: QuestionStore) -> DataFrame:
     Unusable pages go to the quarantine table; the labelled questions are
     upserted by id, the dictionary is updated for the replaced and added rows,
     and the stop table becomes the set of stored words and ingested tags.
-    Running it twice on the same input leaves every table unchanged.
+    All tables change in one commit: running it twice on the same input, or
+    again after it was stopped midway, gives the same tables.
     """
     status = checkpointed(validate_pages(src.pages))
-    store.write("quarantine", status.where(F.col("status") != "ok"))
-    usable = src.pages.join(status.where(F.col("status") == "ok").select("page_id"), "page_id", "left_semi")
-    latest = latest_versions(question_items(usable, dedupe=False))
-    stop = stop_set(src.spark, src.stop_list, all_tags(usable))
+    latest = latest_versions(question_items(src.pages, dedupe=False))  # unusable pages have no items
+    stop = stop_set(src.spark, src.stop_list, all_tags(src.pages))
     labels = src.labels()
     added = checkpointed(new_rows(preprocess(latest, stop, labels)))
     stored = store.read("questions")
     stored_df = store.read("dictionary")
-    dictionary = dictionary_after_upsert(stored_df, _replaced_rows(stored, added), added)
-    questions = checkpointed(ops.upsert_questions(stored, added))
-    tags = latest.join(labels, "question_id").select(F.explode("tags").alias("stopword"))
-    stop_words = checkpointed(ops.stop_words_set(store.read("stop_words"), tags))
-    store.write("dictionary", dictionary)
-    store.write("stop_words", stop_words)
-    return store.write("questions", questions)
+    tags = added.select(F.explode("tags").alias("stopword"))
+    store.write_all({
+        "quarantine": status.where(F.col("status") != "ok"),
+        "dictionary": dictionary_after_upsert(stored_df, _replaced_rows(stored, added), added),
+        "stop_words": ops.stop_words_set(store.read("stop_words"), tags),
+        "questions": ops.upsert_questions(stored, added),
+    })
+    return store.read("questions")
 
 
 def ingest_labelled_questions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -36,11 +36,10 @@ def build_session(master: str | None = None, app_name: str = "tagsift", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; fails when none is set."""
+    """The shared checkpoint folder the cluster names, else one in the session's warehouse."""
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise ValueError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    found = (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+             or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tagsift-checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
     return found

@@ -1,7 +1,7 @@
 """Questions as delimited text lines: ``id,body-items,tag-items,label``.
 
-The format cannot escape its delimiters, so a question whose stems or tags
-contain one is refused (returned as a reject) instead of being written wrongly.
+The format cannot escape its delimiters or line breaks, so a question whose stems
+or tags contain one is refused (returned as a reject) instead of being written wrongly.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ ITEM_DELIMITER = "-"
 
 def split_exportable(questions: DataFrame, field: str = FIELD_DELIMITER,
                      item: str = ITEM_DELIMITER) -> tuple[DataFrame, DataFrame]:
-    """(lines, rejects): one ``line`` per question whose items hold no delimiter; the others as rows."""
+    """(lines, rejects): one ``line`` per question whose items hold no delimiter or line break; the others as rows."""
     def clean(arr: Column) -> Column:
-        return ~F.exists(F.coalesce(arr, F.array().cast("array<string>")),
-                         lambda x: F.coalesce(x.contains(field) | x.contains(item), F.lit(False)))
+        return ~F.exists(F.coalesce(arr, F.array().cast("array<string>")), lambda x: F.coalesce(
+            x.contains(field) | x.contains(item) | x.contains("\n") | x.contains("\r"), F.lit(False)))
 
     ok = clean(F.col("body")) & clean(F.col("tags"))
     line = F.concat_ws(field,

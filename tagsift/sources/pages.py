@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagsift.sources import schemas
 
@@ -33,13 +34,13 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 def parse_payload(payload: Column, schema=schemas.PAGE) -> Column:
-    """Parse a response line with a declared schema; malformed lines give nulls."""
-    return F.from_json(payload, schema)
+    """Parse a response line with a declared schema; null unless the whole line is one JSON object.
 
-
-def is_json_object(payload: Column) -> Column:
-    """True when the whole line is a well-formed JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    The parser stops at the end of the first value, so it gets the line as an
+    array: anything behind the object then breaks the array or adds an element.
+    """
+    as_array = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema))
+    return F.get(F.get(F.filter(F.array(as_array), lambda a: F.size(a) == 1), 0), 0)
 
 
 def distinct_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
@@ -95,10 +96,9 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     """
     parsed = distinct_pages(pages).select(
         "page_id", "requested_id", "fetched_at",
-        is_json_object(F.col("payload")).alias("is_object"),
         parse_payload(F.col("payload")).alias("p"))
     items = F.col("p.items")
-    status = (F.when(~F.col("is_object"), F.lit("malformed"))
+    status = (F.when(F.col("p").isNull(), F.lit("malformed"))
               .when(items.isNull(), F.lit("error"))
               .when(F.size(items) == 0, F.lit("empty"))
               .otherwise(F.lit("ok")))
@@ -141,7 +141,7 @@ def read_landed_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     every line that is not a well-formed JSON object (column ``line``).
     """
     lines = spark.read.text(path)
-    checked = lines.select(F.col("value").alias("line"), is_json_object(F.col("value")).alias("ok"))
+    checked = lines.select(F.col("value").alias("line"), parse_payload(F.col("value")).isNotNull().alias("ok"))
     parsed = checked.where("ok").select(parse_payload(F.col("line")).alias("p"))
     items = parsed.select(F.explode(F.col("p.items")).alias("item")).where(F.col("item.question_id").isNotNull())
     out = items.select(

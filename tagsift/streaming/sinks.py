@@ -2,7 +2,8 @@
 
 Each unit writes ``<path>/<key>=<n>`` with overwrite, so replaying a
 micro-batch after a failure rewrites the same folder with the same rows and
-never duplicates them.  Earlier units are read back with partition pruning.
+never duplicates them.  Earlier units are read back with partition pruning, also by
+a column ``within`` the unit when one is named.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from pyspark.sql import types as T
 
 
 class PartitionedSink:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "batch"):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "batch",
+                 within: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self.within = within
 
     def write(self, df: DataFrame, unit: int) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{self.key}={unit}")
+        df.select(*cols).write.mode("overwrite").partitionBy(*([self.within] if self.within else [])).parquet(f"{self.path}/{self.key}={unit}")
 
     def read(self) -> DataFrame:
         """All units written so far, with the unit number as column ``key``."""

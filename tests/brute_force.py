@@ -59,105 +59,65 @@ def literal_tokens(title: str, body: str) -> list[str]:
     return [x for x in t.split(" ") if x]
 
 
-# ---------------------------------------------------------------- Porter stemmer
-def _cons(w: str, i: int) -> bool:
-    c = w[i]
-    if c in "aeiou":
-        return False
-    if c == "y":
-        return True if i == 0 else not _cons(w, i - 1)
-    return True
-
-
-def _m(w: str, j: int) -> int:
-    """Number of vowel-to-consonant transitions in w[0..j]."""
-    kinds = ["c" if _cons(w, i) else "v" for i in range(j + 1)]
-    return sum(1 for a, b in zip(kinds, kinds[1:]) if a == "v" and b == "c")
+# ---------------------------------------------------------------- Porter stemmer, from the published description
+# Endings of steps 2, 3 and 4 with what replaces them.
+STEP_2 = dict(ational="ate", tional="tion", enci="ence", anci="ance", izer="ize", bli="ble", alli="al", entli="ent",
+              eli="e", ousli="ous", ization="ize", ation="ate", ator="ate", alism="al", iveness="ive", fulness="ful",
+              ousness="ous", aliti="al", iviti="ive", biliti="ble", logi="log")
+STEP_3 = dict(icate="ic", ative="", alize="al", iciti="ic", ical="ic", ful="", ness="")
+STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent sion tion ou ism ate iti ous ive ize".split(), "")
+STEP_4 |= {"sion": "s", "tion": "t"}
+
+
+def marks(part: str) -> str:
+    """``part`` with v for each vowel and c for each consonant; y is a vowel behind a consonant."""
+    out = ""
+    for ch in part:
+        out += "v" if ch in "aeiou" or ch == "y" and out[-1:] == "c" else "c"
+    return out
 
 
-def _vowel_in(w: str, j: int) -> bool:
-    return any(not _cons(w, i) for i in range(j + 1))
+def measure(part: str) -> int:
+    """The m of [C](VC)^m[V]."""
+    return len(re.findall("v+c+", marks(part)))
 
 
-def _double(w: str, j: int) -> bool:
-    return j >= 1 and w[j] == w[j - 1] and _cons(w, j)
+def short_end(part: str) -> bool:
+    """The condition *o: ends consonant, vowel, consonant, the last not w, x or y."""
+    return marks(part).endswith("cvc") and part[-1] not in "wxy"
 
 
-def _cvc(w: str, i: int) -> bool:
-    if i < 2 or not _cons(w, i) or _cons(w, i - 1) or not _cons(w, i - 2):
-        return False
-    return w[i] not in "wxy"
+def replace_longest(word: str, endings: dict[str, str], least: int) -> str:
+    found = max((e for e in endings if word.endswith(e)), key=len, default=None)
+    if found is None:
+        return word
+    rest = word[:-len(found)]
+    kept = rest + endings[found] if endings is STEP_4 else rest
+    return rest + endings[found] if measure(kept) >= least else word
 
 
 def stem(word: str) -> str:
-    if word is None or len(word) <= 2:
+    if word is None or len(word) < 3:
         return word
-    w = word
-    # step 1a
-    if w.endswith("sses"):
-        w = w[:-2]
-    elif w.endswith("ies"):
-        w = w[:-3] + "i"
-    elif w.endswith("ss"):
-        pass
-    elif w.endswith("s"):
-        w = w[:-1]
-    # step 1b
-    if w.endswith("eed"):
-        if _m(w, len(w) - 4) > 0:
-            w = w[:-1]
-    else:
-        cut = None
-        if w.endswith("ed") and _vowel_in(w, len(w) - 3):
-            cut = w[:-2]
-        elif w.endswith("ing") and _vowel_in(w, len(w) - 4):
-            cut = w[:-3]
-        if cut is not None:
-            w = cut
-            if w.endswith(("at", "bl", "iz")):
-                w += "e"
-            elif _double(w, len(w) - 1):
-                if w[-1] not in "lsz":
-                    w = w[:-1]
-            elif _m(w, len(w) - 1) == 1 and _cvc(w, len(w) - 1):
-                w += "e"
-    # step 1c
-    if w.endswith("y") and _vowel_in(w, len(w) - 2):
-        w = w[:-1] + "i"
-
-    def rules(w, table, min_m):
-        for suf, rep in table:
-            if w.endswith(suf):
-                stem_ = w[: len(w) - len(suf)]
-                if _m(stem_, len(stem_) - 1) > min_m:
-                    return stem_ + rep
-                return w
-        return w
-
-    w = rules(w, [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
-                  ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
-                  ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
-                  ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
-                  ("logi", "log")], 0)
-    w = rules(w, [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"),
-                  ("ful", ""), ("ness", "")], 0)
-    for suf in ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou",
-                "ism", "ate", "iti", "ous", "ive", "ize"]:
-        if w.endswith(suf):
-            stem_ = w[: len(w) - len(suf)]
-            if suf == "ion" and not (stem_ and stem_[-1] in "st"):
-                continue
-            if _m(stem_, len(stem_) - 1) > 1:
-                w = stem_
-            break
-    # step 5
-    if w.endswith("e"):
-        a = _m(w, len(w) - 1)
-        if a > 1 or (a == 1 and not _cvc(w, len(w) - 2)):
-            w = w[:-1]
-    if w.endswith("ll") and _m(w, len(w) - 1) > 1:
-        w = w[:-1]
-    return w
+    word = re.sub(r"(ss|i)es\Z|(?<=[^s])s\Z", lambda m: m[1] or "", word)
+    past = re.fullmatch(r"(?s)(.*?)(eed|ed|ing)", word)
+    if past and past[2] == "eed":
+        word = past[1] + ("ee" if measure(past[1]) else "eed")
+    elif past and "v" in marks(past[1]):
+        word = past[1]
+        if re.search(r"(at|bl|iz)\Z", word):
+            word += "e"
+        elif re.search(r"(.)\1\Z", word, re.S) and marks(word)[-1] == "c":
+            word = word if word[-1] in "lsz" else word[:-1]
+        elif measure(word) == 1 and short_end(word):
+            word += "e"
+    if word.endswith("y") and "v" in marks(word[:-1]):
+        word = word[:-1] + "i"
+    word = replace_longest(replace_longest(word, STEP_2, 1), STEP_3, 1)
+    word = replace_longest(word, STEP_4, 2)
+    if word.endswith("e") and measure(word[:-1]) > (1 if short_end(word[:-1]) else 0):
+        word = word[:-1]
+    return word[:-1] if word.endswith("ll") and measure(word) > 1 else word
 
 
 # ---------------------------------------------------------------- pages and labels

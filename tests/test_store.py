@@ -43,13 +43,13 @@ def test_dictionary_update_equals_recount(spark):
 
 def test_versions_keep_input_and_append(spark, tmp_path):
     store = QuestionStore(spark, str(tmp_path / "s")).create()
-    assert store.read("questions").count() == 0 and store.current_version("questions") == 0
+    assert store.read("questions").count() == 0 and store.exists("questions")
     rows = spark.createDataFrame([(1, ["a"], ["t"], 0)], SCHEMA)
     store.append("questions", rows)
     store.append("questions", rows)
     assert store.read("questions").count() == 2
     store.write("questions", store.read("questions").limit(1))
-    assert store.current_version("questions") == 1 and store.read("questions").count() == 1
+    assert store.read("questions").count() == 1
     again = QuestionStore(spark, str(tmp_path / "s")).create()
     assert again.read("questions").count() == 1
 
