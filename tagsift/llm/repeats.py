@@ -194,7 +194,8 @@ def repeated_spans(texts: DataFrame, size: int = SIZE, gram: int = GRAM, group_b
     """
     found = texts.where(F.octet_length("text") >= size).mapInArrow(
         partial(_stretches, size=size, gram=gram), "anchor long, content long, key long, at long, count int")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written out, so that the join has plain shuffles on both sides and Spark can split a frequent anchor.
+    twice = checkpointed(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     live = checkpointed(found.join(twice, "anchor", "left_semi"))
     distinct = live.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "at", "count")).alias("one"))

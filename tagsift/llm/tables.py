@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ __all__ = ["checkpointed", "documents", "let", "row_and", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Python workers that start in another folder look for this package where it was found here.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -39,8 +41,3 @@ def row_and(df: DataFrame, **columns: Column) -> DataFrame:
     """
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
                      *[c.alias(name) for name, c in columns.items()])
-
-
-def stable_hash(text: str) -> int:
-    """A signed 64-bit number that is the same in every process."""
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
