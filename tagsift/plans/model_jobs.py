@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators import features
 from tagsift.operators.corpus import labelled, unlabelled
-from tagsift.operators.joins import checkpointed_by
+from tagsift.operators.joins import checkpointed, checkpointed_by
 from tagsift.operators.rocchio import RocchioModel, fit, term_statistics
 from tagsift.operators.store import QuestionStore
 from tagsift.plans.inputs import inputs
