@@ -101,31 +101,51 @@ def _build(shard: pa.Table) -> pa.Table:
 
 
 def _walk(x: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> np.ndarray:
-    """The best nodes that each query meets on its way through one layer, best first, padded with -1."""
-    n = len(queries)
-    rows = np.arange(n)[:, None]
-    seen = np.zeros((n, len(x) + 1), bool)
-    seen[:, -1] = True
-    best = np.full((n, beam), -1)
+    """The best nodes that each query meets on its way through one layer, best first, padded with -1.
+
+    All queries step together; those that have no fresh node left drop out, and a node costs an inner
+    product only when a query first meets it.
+    """
+    out = np.full((len(queries), beam), -1)
+    on = np.arange(len(queries))
+    # For each query and node, the number of the link that first led there; the last column is for padding.
+    met = np.zeros((len(queries), len(x) + 1), np.int32)
+    met[on[:, None], start] = 1
+    best = np.full((len(queries), beam), -1)
     best[:, :start.shape[1]] = start
-    seen[rows, best] = True
-    worth = np.where(best >= 0, np.einsum("bkd,bd->bk", x[best], queries), -np.inf)
     fresh = best >= 0
-    while fresh.any():
-        pick = np.argsort(np.where(fresh, -worth, np.inf), axis=1, kind="stable")[:, :STRIDE]
-        chosen = np.where(fresh[rows, pick], best[rows, pick], -1)
-        fresh[rows, pick] = False
-        near = np.where(chosen[:, :, None] >= 0, links[chosen], -1).reshape(n, -1)
-        near = np.sort(near, axis=1)
-        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
-        near[seen[rows, near]] = -1
-        seen[rows, near] = True
-        value = np.where(near >= 0, np.einsum("bkd,bd->bk", x[near], queries), -np.inf)
-        best, worth = np.hstack([best, near]), np.hstack([worth, value])
-        fresh = np.hstack([fresh, near >= 0])
-        top = np.argsort(-worth, axis=1, kind="stable")[:, :beam]
-        best, worth, fresh = best[rows, top], worth[rows, top], fresh[rows, top]
-    return best
+    worth = np.full(best.shape, -np.inf, np.float32)
+    worth[:, :start.shape[1]] = np.where(start >= 0, np.einsum("bkd,bd->bk", x[start], queries), -np.inf)
+    links_followed = 1
+    while len(on):
+        order = np.argsort(-worth, axis=1)[:, :beam]
+        best, worth, fresh = (np.take_along_axis(v, order, 1) for v in (best, worth, fresh))
+        going = fresh.any(axis=1)
+        if not going.all():
+            out[on[~going]] = best[~going]
+            on, best, worth, fresh = on[going], best[going], worth[going], fresh[going]
+        who, column = np.nonzero(fresh & (np.cumsum(fresh, axis=1) <= STRIDE))
+        fresh[who, column] = False
+        near = links[best[who, column]]
+        who = np.repeat(who, near.shape[1])[near.ravel() >= 0]
+        near = near[near >= 0]
+        new = met[on[who], near] == 0
+        who, near = who[new], near[new]
+        number = np.arange(links_followed + 1, links_followed + 1 + len(near), dtype=np.int32)
+        links_followed += len(near)
+        met[on[who], near] = number
+        new = met[on[who], near] == number
+        who, near = who[new], near[new]
+        value = np.einsum("kd,kd->k", x[near], queries[on[who]])
+        better = value > worth[who, -1]
+        who, near, value = who[better], near[better], value[better]
+        # The newly met nodes of each query, side by side behind those that it holds.
+        count = np.bincount(who, minlength=len(on))
+        place = beam + np.arange(len(who)) - np.repeat(np.cumsum(count) - count, count)
+        room = ((0, 0), (0, count.max(initial=0)))
+        best, worth, fresh = (np.pad(v, room, constant_values=c) for v, c in ((best, -1), (worth, -np.inf), (fresh, False)))
+        best[who, place], worth[who, place], fresh[who, place] = near, value, True
+    return out
 
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -140,10 +160,11 @@ def _search(index: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Tab
     x = _lifted(exact)
     links = index.column("links").to_pylist()
     layers = [np.array([r[:LINKS] for r in links])]
-    for up in range(1, (max(map(len, links)) - LINKS) // UPPER_LINKS + 1):
+    most = max(map(len, links))
+    for up in range(1, (most - LINKS) // UPPER_LINKS + 1):
         a = LINKS + (up - 1) * UPPER_LINKS
         layers.append(np.array([r[a:a + UPPER_LINKS] if len(r) > a else [-1] * UPPER_LINKS for r in links]))
-    top = [k for k, r in enumerate(links) if len(r) == max(map(len, links))]
+    top = [k for k, r in enumerate(links) if len(r) == most]
     ids = index.column("ids").to_pylist()
     mine, wanted = _matrix(queries.column("vector")), queries.column("query_id").to_pylist()
     out = []
