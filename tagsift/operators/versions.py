@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ VERSION_COLUMNS = ["page_id", "position", "fetched_at", "title", "body", "tags",
                    "creation_date", "last_activity_date"]
 
 
-def latest_versions(items: DataFrame) -> DataFrame:
-    """Keep, per question_id, the item with the latest activity.
+def latest_versions(items: DataFrame, keys: Sequence[str] = ("question_id",)) -> DataFrame:
+    """Keep, per question (or per ``keys``), the item with the latest activity.
 
     Order: greatest last_activity_date (null is oldest), then later fetched_at,
     then greater page_id, then smaller position.  A late-landed row competes on
@@ -27,5 +29,5 @@ def latest_versions(items: DataFrame) -> DataFrame:
         (-F.col("position")).alias("_neg_position"),
         *[F.col(c) for c in VERSION_COLUMNS],
     ))
-    agg = items.groupBy("question_id").agg(newest.alias("v"))
-    return agg.select("question_id", *[F.col("v." + c).alias(c) for c in VERSION_COLUMNS])
+    agg = items.groupBy(*keys).agg(newest.alias("v"))
+    return agg.select(*keys, *[F.col("v." + c).alias(c) for c in VERSION_COLUMNS])

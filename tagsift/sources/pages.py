@@ -112,8 +112,8 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_question_ids(polls: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Question ids of each distinct feed poll in feed order (poll_id, polled_at, position, question_id).
+def feed_items(polls: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Items of each distinct feed poll (poll_id, polled_at, position, question_id, last_activity_date).
 
     Callers whose result does not change with repeated polls (a minimum or a
     distinct count per question) pass ``dedupe=False`` to skip that shuffle.
@@ -124,7 +124,13 @@ def feed_question_ids(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     items = parsed.select("poll_id", "polled_at", F.posexplode(F.col("p.items")).alias("position", "item"))
     return (items.where(F.col("item.question_id").isNotNull())
             .select("poll_id", "polled_at", F.col("position").cast("int").alias("position"),
-                    F.col("item.question_id").alias("question_id")))
+                    F.col("item.question_id").alias("question_id"),
+                    F.timestamp_seconds(F.col("item.last_activity_date")).alias("last_activity_date")))
+
+
+def feed_question_ids(polls: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Question ids of each distinct feed poll in feed order; columns and ``dedupe`` as in :func:`feed_items`."""
+    return feed_items(polls, dedupe).drop("last_activity_date")
 
 
 def write_landed_files(pages: DataFrame, path: str) -> None:

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 VALID_LABELS = (0, 1)
 
 
+def valid_requests(requests: DataFrame, valid_labels=VALID_LABELS) -> DataFrame:
+    """Each distinct request for one of ``valid_labels``."""
+    return (requests.where(F.col("label").isin(*valid_labels))
+            .select("question_id", "request_id", "requested_at", "label")
+            .dropDuplicates(["request_id"]))
+
+
 def current_labels(requests: DataFrame, valid_labels=VALID_LABELS) -> DataFrame:
     """The label in force for each question: its latest valid request wins.
 
@@ -16,9 +23,7 @@ def current_labels(requests: DataFrame, valid_labels=VALID_LABELS) -> DataFrame:
     with the greatest ``requested_at``, ties going to the greater request id.
     Columns: question_id, label, request_id, requests (distinct valid requests).
     """
-    valid = (requests.where(F.col("label").isin(*valid_labels))
-             .select("question_id", "request_id", "requested_at", "label")
-             .dropDuplicates(["request_id"]))
+    valid = valid_requests(requests, valid_labels)
     latest = F.max(F.struct("requested_at", "request_id", "label"))
     agg = valid.groupBy("question_id").agg(latest.alias("m"), F.count("*").alias("requests"))
     return agg.select("question_id", F.col("m.label").cast("int").alias("label"),
