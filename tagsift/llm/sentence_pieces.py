@@ -43,10 +43,11 @@ class PieceTransducer:
         if model.trainer_spec.model_type != model.trainer_spec.BPE or how.precompiled_charsmap or how.remove_extra_whitespaces:
             raise ValueError("only byte-pair models that keep the text as it is can be compiled")
         self._prefix = how.add_dummy_prefix
-        self.pieces = [p.piece for p in model.pieces]
         self._byte = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
-        self._byte_of = {i: b for b, i in self._byte.items()}
-        self._silent = {i for i, p in enumerate(model.pieces) if p.type == kinds.CONTROL}
+        byte_of = {i: bytes([b]) for b, i in self._byte.items()}
+        # What each piece adds to a decoded text.
+        self._written = [b"" if p.type == kinds.CONTROL else byte_of.get(i) or p.piece.encode()
+                         for i, p in enumerate(model.pieces)]
         normal = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         if any(SPACE in p.lstrip(SPACE) for p in normal):
             raise ValueError("pieces that go on behind a space can't be compiled")
@@ -114,6 +115,8 @@ class PieceTransducer:
         last: list[str | None] = [None] * (len(text) + 1)
         start: list[int] = [0] * (len(text) + 1)
         for i in range(len(text)):
+            if last[-1] is not None:  # there is only one such path
+                break
             before, node = last[i], self._tree
             if i and before is None:
                 continue
@@ -157,8 +160,7 @@ class PieceTransducer:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for; the inverse of :meth:`encode`."""
-        out = b"".join(bytes([self._byte_of[i]]) if i in self._byte_of else self.pieces[i].encode()
-                       for i in ids if i not in self._silent).decode("utf-8", "replace").replace(SPACE, " ")
+        out = b"".join(map(self._written.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return out[1:] if self._prefix and out[:1] == " " else out
 
 
