@@ -2,16 +2,20 @@
 
 Each document is measured once (words, symbols, repeated lines and repeated
 five-word windows).  A few rules say which measurements look bad.  One bad
-measurement can be an accident, so most rules reject a document only where its
-host has a record of breaking the same rule: failures are added up per host and
+measurement can be an accident, so for most rules the host's record of breaking
+the same rule sets how strictly it is applied: failures are added up per host and
 each host's rate is shrunk towards the rate of all hosts by a beta prior fitted
 to the hosts themselves, so that a host of three pages isn't condemned for one.
+On an ordinary host a document may exceed a limit up to twofold; the allowance
+shrinks to nothing on a bad host and grows on one that breaks the rule less than others.
 
 Everything here is a column expression or a DataFrame operation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +24,12 @@ from tagsift.llm.tables import checkpointed, let
 SPACE = r"[ \t-\r]"
 WINDOW = 5
 
-# A host whose shrunk failure rate for a rule exceeds this has a record of breaking it.
+# A host whose shrunk failure rate for a rule exceeds this is held to the rule's very limit.
 HOST_RATE_LIMIT = 0.3
 
+# How many times a rule's limit a document may reach on a host that breaks the rule as often as all hosts do.
+USUAL_LEEWAY = 2.0
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -77,17 +84,22 @@ def measured(docs: DataFrame, text: str = "text", host: str = "source", keep: tu
     return m.select("row", "host", "m.w.*", "m.l.*", "m.n_symbols")
 
 
-def broken_rules() -> dict[str, Column]:
+def broken_rules(leeway: Mapping[str, Column] | None = None) -> dict[str, Column]:
     """Rules a document can break, over the measures.
 
-    ``short`` and ``repetitive`` reject it on their own.
+    ``short`` and ``repetitive`` reject it on their own.  The others are broken
+    by more than ``leeway`` times their limit, by default once.  Repeated lines
+    are set against the distinct ones, and short words against their characters
+    after the first, so that neither has a largest multiple.
     """
+    times = {r: F.lit(1) for r in ("symbols", "same_lines", "odd_words")} | dict(leeway or {})
     return {
         "short": F.col("n_words") < 10,
         "repetitive": 100 * F.col("n_repeat_words") > 20 * F.col("n_words"),
-        "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-        "same_lines": 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
-        "odd_words": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 20 * F.col("n_words")),
+        "symbols": 10 * F.col("n_symbols") > times["symbols"] * F.col("n_words"),
+        "same_lines": 7 * F.col("n_dup_lines") > times["same_lines"] * 3 * (F.col("n_lines") - F.col("n_dup_lines")),
+        "odd_words": (F.col("n_words") > times["odd_words"] * (F.col("word_chars") - F.col("n_words")))
+        | (F.col("word_chars") > times["odd_words"] * 20 * F.col("n_words")),
     }
 
 
@@ -120,9 +132,9 @@ def judge(docs: DataFrame, host_rate_limit: float = HOST_RATE_LIMIT) -> DataFram
     """Verdicts over :func:`measured` rows, which are read twice, so pass a written table.
 
     Adds ``base_failed`` (fewer than ten words, or more than a fifth of them in
-    repeated windows), ``host_broke`` (rules that both the document and its host
-    break) and ``kept``.  A document that breaks no rule is always kept.  Rows
-    without a host have no record and are judged on their own.
+    repeated windows), ``host_broke`` (rules that the document breaks by more than
+    its host's record allows) and ``kept``.  A document that breaks no rule is always
+    kept.  Rows without a host have no record and are judged as on an ordinary host.
 
     A host may hold most rows: they are added up before the shuffle, and the
     table of hosts is written first, so that Spark knows its size and ships it
@@ -134,10 +146,16 @@ def judge(docs: DataFrame, host_rate_limit: float = HOST_RATE_LIMIT) -> DataFram
     hosts = checkpointed(flags.where("host is not null").groupBy("host").agg(
         F.count("*").alias("n"), *[F.sum(r).alias(r) for r in rated]))
     prior = _beta_prior(hosts, rated)
-    record = hosts.select(F.col("host").alias("known_host"), *[
-        ((F.col(r) + prior[r][0]) / (F.col("n") + sum(prior[r])) > host_rate_limit).alias(f"host_{r}") for r in rated])
+
+    def leeway(r: str) -> Column:
+        rate = (F.col(r) + prior[r][0]) / (F.col("n") + sum(prior[r]))
+        usual = prior[r][0] / sum(prior[r])
+        return F.when(rate > host_rate_limit, 1.0).otherwise(F.greatest(F.lit(1.0), USUAL_LEEWAY * usual / rate))
+
+    record = hosts.select(F.col("host").alias("known_host"), *[leeway(r).alias(f"host_{r}") for r in rated])
     judged = docs.join(record, docs["host"] == record["known_host"], "left")
-    broke = F.array_compact(F.array(*[F.when(rules[r] & F.col(f"host_{r}"), F.lit(r)) for r in rated]))
+    excessive = broken_rules({r: F.coalesce(f"host_{r}", F.lit(USUAL_LEEWAY)) for r in rated})
+    broke = F.array_compact(F.array(*[F.when(excessive[r], F.lit(r)) for r in rated]))
     return (judged.withColumn("base_failed", rules["short"] | rules["repetitive"])
             .withColumn("host_broke", broke)
             .withColumn("kept", ~F.col("base_failed") & (F.size("host_broke") == 0))

@@ -72,6 +72,18 @@ def test_bad_host_loses_only_documents_that_break_its_rule(spark):
     assert kept == {100, 101, *range(200, 260)}
 
 
+def test_gross_breaches_are_rejected_when_every_host_has_a_few(spark):
+    # The symbols are put into the words for this test.
+    junk, slight = " ".join(w + "***" for w in WORDS[:30]), " ".join(WORDS[:30]) + " ** **"
+    lines, letters = "\n".join([prose(12), prose(12)] + ["menu"] * 9), " ".join(DICE.choices("abcdefgh", k=40))
+    texts = [junk, slight, lines, letters] + [None] * 36
+    rows = [(k, t or prose(30), f"host{h}" if h else None) for h in range(8) for k, t in enumerate(texts, 100 * h)]
+    got = {r.row.doc_id: r for r in host_rules.host_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), ("doc_id",)).collect()}
+    assert {k: r.host_broke for k, r in got.items() if not r.kept} == {
+        100 * h + k: [rule] for h in range(8) for k, rule in ((0, "symbols"), (2, "same_lines"), (3, "odd_words"))}
+
+
 def simhash_of(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(len(words) - 3)] or [" ".join(words)] * bool(words)
