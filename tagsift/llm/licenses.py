@@ -1,13 +1,17 @@
 """Finding licence notices in texts by comparing them with templates.
 
-Texts and templates are reduced to lower-case words and compared by the Dice
-coefficient of their word pairs.  The coefficient can only reach the limit if both have
-similar numbers of pairs, so most lines are ruled out for most templates by their
-length.  Everything here is a column expression.
+Texts and templates are reduced to lower-case words, and runs of words, wherever
+lines break, are compared with templates by the Dice coefficient of their word pairs.
+The coefficient can only reach the limit if most pairs of the template occur, so texts
+without any of a few words per template are ruled out first, and runs are only tried
+where enough of a template's pairs lie close together.  Everything here is a column
+expression.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +21,35 @@ from tagsift.llm.tables import let
 
 SIMILARITY = 0.8
 
-# Usual notices by SPDX identifier.
+_VERBATIM = ("Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it "
+             "is not allowed.")
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    " the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,"
+    " this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+    "other materials provided with the distribution. "
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+    "POSSIBILITY OF SUCH DAMAGE."
+)
+
+# Usual notices by SPDX identifier.  Short licences are given in full where no single paragraph tells
+# them apart; long ones by the words that their full text opens with.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -35,6 +62,25 @@ TEMPLATES = {
     ],
     "GPL-3.0-only": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+        "<https://fsf.org/> " + _VERBATIM,
+    ],
+    "GPL-2.0-only": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc., "
+        "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA " + _VERBATIM,
+    ],
+    "LGPL-3.0-only": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+        "<https://fsf.org/> " + _VERBATIM,
+    ],
+    "LGPL-2.1-only": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software "
+        "Foundation, Inc. 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA " + _VERBATIM,
+    ],
+    "AGPL-3.0-only": [
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, "
+        "Inc. <https://fsf.org/> " + _VERBATIM,
     ],
     "GPL-3.0-or-later": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -46,10 +92,17 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
         "option) any later version.",
     ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
+        _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
+        _BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission. "
+        + _BSD_DISCLAIMER,
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -57,6 +110,8 @@ TEMPLATES = {
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that "
+        "creates, contributes to the creation of, or owns Covered Software.",
     ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
@@ -69,43 +124,99 @@ def _plain(text: Column) -> Column:
 
 
 def _pairs(template: str) -> list[str]:
+    """Word pairs of ``template`` in order, with repeats."""
     words = "".join(c if c.isalnum() else " " for c in template.lower()).split()
-    return sorted({" ".join(p) for p in pairwise(words)})
+    return [" ".join(p) for p in pairwise(words)]
+
+
+def _telling_words(pairs: set[str], least: int) -> set[str]:
+    """Words of which any text with ``least`` of ``pairs`` has one: fewer pairs than that do without them."""
+    left, chosen = set(pairs), set()
+    while len(left) >= least:
+        # Longer words are rarer in other texts.
+        count = Counter(w for p in left for w in set(p.split()))
+        word = max(count, key=lambda w: (count[w] * max(len(w) - 3, 0.1) ** 2, w))
+        chosen.add(word)
+        left = {p for p in left if word not in p.split()}
+    return chosen
+
+
+def _runs(pairs: Column, hits: Column, name: str, template: list[str], similarity: float) -> Column:
+    """Runs of ``pairs`` that match ``template``: the best one from each start, where its neighbours' aren't better.
+
+    ``hits`` has the pairs that occur in any template, with their places.
+    """
+    size, known = len(template), sorted(set(template))
+    ratio = (2 - similarity) / similarity
+    least = max(1, math.ceil(len(known) / ratio - 1e-9))
+
+    def longest_from(at: Column, start: Column, k: Column) -> Column:
+        ends = F.transform(F.sequence(F.lit(least), F.lit(size)), lambda m: let(F.get(at, k + m - 1), lambda end: F.struct(
+            (2.0 * m / (end - start + 1 + size)).alias("score"), end.alias("last"))))
+        return F.when(F.get(at, k + least - 1) - start < ratio * size, let(F.array_max(ends), lambda e: F.struct(
+            e.score.alias("score"), start.alias("first"), e["last"].alias("last"))))
+
+    def peaks(best: Column) -> Column:
+        return F.filter(best, lambda b, k: b.isNotNull() & (b.score >= F.coalesce(F.get(best, k - 1).score, F.lit(0.0)))
+                        & (b.score >= F.coalesce(F.get(best, k + 1).score, F.lit(0.0))))
+
+    def compared(b: Column) -> Column:
+        run = F.array_distinct(F.slice(pairs, b.first + 1, b["last"] - b.first + 1))
+        dice = let(run, lambda x: 2.0 * F.size(F.array_intersect(x, F.split(F.lit("\n".join(known)), "\n"))) / (F.size(x) + len(known)))
+        return F.struct((-dice).alias("unlike"), (b.first - b["last"]).alias("shortness"), F.lit(name).alias("license"),
+                        b.first.alias("first"), b["last"].alias("last"))
+
+    places = F.transform(F.filter(hits, lambda h: h.pair.isin(known)), lambda h: h.at)
+    best = let(places, lambda at: F.when(F.size(at) >= least, F.transform(at, lambda x, k: longest_from(at, x, k)))
+               .otherwise(F.array()))
+    return F.filter(F.transform(let(best, peaks), compared), lambda m: m.unlike <= -similarity)
+
+
+def _apart(matches: Column) -> Column:
+    """The best of ``matches`` and all others that don't overlap a better one."""
+    return F.aggregate(F.array_sort(matches), F.filter(matches, lambda m: F.lit(False)), lambda taken, m: F.when(
+        F.exists(taken, lambda t: (t.first <= m["last"]) & (m.first <= t["last"])), taken).otherwise(F.array_append(taken, m)))
+
+
+def _line_of(text: Column, word: Column) -> Column:
+    """The line of ``text``, from 0, that holds its ``word``-th word."""
+    sizes = F.transform(F.split(text, "\n"), lambda x: let(_plain(x), lambda p: F.when(p == "", 0).otherwise(F.size(F.split(p, " ")))))
+    start = F.struct(F.lit(0).alias("line"), F.lit(0).alias("words"))
+    return F.aggregate(sizes, start, lambda s, n: F.struct(
+        (s.line + F.when(s.words + n <= word, 1).otherwise(0)).alias("line"), (s.words + n).alias("words"))).line
 
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                     templates: dict[str, list[str]] | None = None) -> DataFrame:
-    """One row per line of a text that matches a licence: ``doc_id``, ``line`` from 0, ``license``, ``similarity``.
+    """One row per licence notice in a text: ``doc_id``, ``line`` from 0, ``license``, ``similarity``.
 
-    A text of several lines is compared as a whole too, as line -1, for notices
-    that are wrapped.  Of several matching licences the most similar counts, then the
-    first by name.  Null and empty texts, and lines of one word, match nothing.
+    A notice may be part of a line or wrapped over several, with comment signs between;
+    ``line`` is where it starts, or -1 if it is the whole of a text of several lines.  Of
+    matches that overlap the most similar counts, then the longest, then the first
+    by name.  Null and empty texts, and texts of one word, match nothing.
     """
     known = [(name, _pairs(t)) for name, ts in (templates or TEMPLATES).items() for t in ts]
     known = [(name, p) for name, p in known if p]
-    # Dice is at most 2 min / (a + b), which bounds the ratio of the sizes.
-    ratio = (2 - similarity) / similarity
-    shortest, longest = min(len(p) for _, p in known) / ratio, max(len(p) for _, p in known) * ratio
-
-    def best(pairs: Column) -> Column:
-        n = F.size(pairs)
-        scores = [F.when(n.between(len(p) / ratio, len(p) * ratio), F.struct(
-            (2.0 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, p)))) / (n + len(p))).alias("similarity"),
-            F.lit(name).alias("license"))) for name, p in known]
-        good = F.filter(F.array(*scores), lambda s: s.similarity >= similarity)
-        order = F.array_sort(good, lambda a, b: F.when(
-            (a.similarity > b.similarity) | ((a.similarity == b.similarity) & (a.license <= b.license)), -1).otherwise(1))
-        return F.get(order, 0)
+    # Dice is at most 2 shared / (shared + template), which bounds what a match must share.
+    telling = sorted(set().union(*[_telling_words(set(p), max(1, math.ceil(len(set(p)) * similarity / (2 - similarity) - 1e-9)))
+                                   for _, p in known]))
+    every = sorted({x for _, p in known for x in p})
+
+    def may_match(plain: Column) -> Column:
+        return F.exists(F.array(*[F.lit(f" {w} ") for w in telling]), lambda w: F.contains(plain, w))
+
+    def matches(pairs: Column) -> Column:
+        hits = F.filter(F.transform(pairs, lambda x, i: F.when(x.isin(every), F.struct(x.alias("pair"), i.alias("at")))),
+                        lambda h: h.isNotNull())
+        found = let(hits, lambda h: F.flatten(F.array(*[_runs(pairs, h, name, p, similarity) for name, p in known])))
+        return F.struct(let(found, _apart).alias("runs"), F.size(pairs).alias("n"))
 
     whole = docs.select(docs[f"`{doc_id}`"].alias("doc_id"), docs[f"`{text}`"].alias("text"))
-    lines = whole.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    # A word and the space behind it take two characters at least: longer texts needn't be split.
-    wrapped = whole.where(F.contains("text", F.lit("\n")) & (F.char_length("text") < 40 * longest)).select(
-        "doc_id", F.lit(-1).alias("line"), "text")
-    units = lines.union(wrapped).where(F.char_length("text") >= 2 * shortest).select("doc_id", "line", _plain(F.col("text")).alias("text"))
-    words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    near = units.where((words > shortest) & (words < 2 * longest + 2)).select(
-        "doc_id", "line", let(F.split("text", " "), lambda w: F.array_distinct(F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1))))).alias("pairs"))
-    return near.select("doc_id", "line", let(F.col("pairs"), best).alias("match")).where("match is not null").select(
-        "doc_id", "line", "match.license", "match.similarity")
+    near = whole.where(let(F.concat(F.lit(" "), _plain(F.col("text")), F.lit(" ")), may_match))
+    pairs = let(F.split(_plain(F.col("text")), " "), lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1))))
+    found = near.select("doc_id", "text", let(pairs, matches).alias("found"))
+    runs = found.select("doc_id", "text", "found.n", F.explode("found.runs").alias("run"))
+    fills = F.contains("text", F.lit("\n")) & (F.col("run.first") == 0) & (F.col("run.last") == F.col("n") - 1)
+    return runs.select("doc_id", F.when(fills, -1).otherwise(_line_of(F.col("text"), F.col("run.first"))).alias("line"),
+                       "run.license", (-F.col("run.unlike")).alias("similarity"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -246,6 +247,24 @@ def test_license_notices(spark, no_docs):
     assert licenses.license_notices(no_docs).count() == 0
 
 
+def test_license_notices_wrapped_inside_longer_texts(spark):
+    # The code and the copyright lines are made up for the test.
+    def comment(text, sign):
+        return "\n".join(sign + x for x in textwrap.wrap(text, 70))
+
+    code = "\n".join(f"{w} = {w}({k})" for k, w in enumerate(WORDS[:60]))
+    gpl, mit = licenses.TEMPLATES["GPL-3.0-or-later"][0], licenses.TEMPLATES["MIT"][2]
+    bsd2, bsd3 = licenses.TEMPLATES["BSD-2-Clause"][1], licenses.TEMPLATES["BSD-3-Clause"][2]
+    rows = [(1, f"/*\n{comment(gpl, ' * ')}\n */\n{code}"), (2, f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{comment(mit, '')}\n\n{prose(60)}"),
+            (3, f"{code}\n{comment(bsd2, '# ')}\n{code}\n{comment(gpl, '# ')}"), (4, f"Copyright A. Person\n{comment(bsd3, '')}"),
+            (5, f"{prose(30)} released under the MIT License. {prose(30)}"), (6, code), (7, "the software " * 200)]
+    got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line, r.license) for r in got} == {
+        (1, 1, "GPL-3.0-or-later"), (2, 4, "MIT"), (3, 60, "BSD-2-Clause"), (4, 1, "BSD-3-Clause"), (5, 0, "MIT"),
+        (3, 120 + len(textwrap.wrap(bsd2, 70)), "GPL-3.0-or-later")}
+    assert len(got) == 6 and all(r.similarity == 1 for r in got)
+
+
 def test_resampling_prefers_the_target(spark, docs, no_docs):
     rows = [(k, " ".join(DICE.choices(WORDS[:150] if k % 2 else WORDS[150:], k=40))) for k in range(300)]
     target = spark.createDataFrame([(k,) for k in range(1, 100, 2)], "doc_id long")
