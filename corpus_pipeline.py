@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagsift.llm import host_rules, packing, repeats, simhash, toxicity
 from tagsift.llm.queries import vocabulary
-from tagsift.llm.tables import documents, row_and, table
+from tagsift.llm.tables import checkpointed, documents, row_and, table
 from tagsift.session import checkpoint_dir
 
 
@@ -31,10 +31,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """Keep one row of each group of near-duplicates: one with the smallest id, or without an id if none has any.
+
+    Rows are numbered and grouped by number, so that rows that repeat an id or have none are copies like any other.
+    """
+    rows = checkpointed(row_and(docs, number=F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select("number", "row.text"), doc_id="number").select(
+        F.col("doc_id").alias("number"), F.col("component_id").alias("group"))
+    members = checkpointed(groups.join(rows.select("number", "row.doc_id"), "number"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))["number"]
+    kept = members.groupBy("group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = members.join(kept, "group").where("number <> kept").select("number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

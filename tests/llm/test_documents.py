@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagsift.llm import host_rules, licenses, packing, repeats, resampling, sentence_pieces, simhash, token_counts, toxicity
 from tagsift.llm.components import components
 from tagsift.llm.suffixes import repeated_starts, sort_suffixes
@@ -135,6 +137,16 @@ def test_components_of_a_long_chain(spark):
     assert got == {k: 1 for k in range(1, 61)} | {100: 90, 90: 90}
 
 
+def test_one_copy_of_repeated_and_unnamed_rows_reaches_packing(spark):
+    twice, unnamed, both, single = (prose(90) for _ in range(4))
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (None, both), (9, both), (5, both), (7, single), (7, prose(90))]
+    left = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages):
+        left = stage(spark, left, "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
+        [(1, twice), (None, unnamed), (5, both), (7, single), rows[-1]])
+
+
 def without_repeats(texts, size=200):
     often = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
     out = []
