@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.llm import (host_rules, licenses, neighbours, packing, repeats, resampling, sentence_pieces, simhash,
-                         token_counts, toxicity)
+from tagsift.llm import (exact_search, host_rules, licenses, neighbours, packing, repeats, resampling, sentence_pieces,
+                         simhash, token_counts, toxicity, whitening)
 from tagsift.llm.tables import documents, table
 
 # Documents whose label is kept from the lexicon, to test it on.
@@ -82,3 +82,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings to every twentieth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first four principal components, with variance 1 on each."""
+    rows = whitening.whitened(table(spark, folder, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def best_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 embeddings with the highest scores for every hundredth one, exactly."""
+    vectors = table(spark, folder, "embeddings")
+    return exact_search.top_scores(vectors, vectors.where("vec_id % 100 = 0"))

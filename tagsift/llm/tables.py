@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators.joins import checkpointed
 
-__all__ = ["checkpointed", "documents", "let", "row_and", "table"]
+__all__ = ["checkpointed", "documents", "finite", "let", "row_and", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def row_and(df: DataFrame, **columns: Column) -> DataFrame:
     """
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
                      *[c.alias(name) for name, c in columns.items()])
+
+
+def finite(vector: Column) -> Column:
+    """Whether a vector is there and holds finite numbers only."""
+    return F.coalesce(F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))), F.lit(False))
