@@ -20,6 +20,9 @@ from tagsift.llm.tables import checkpointed
 
 BUCKETS = 10_000
 
+# Target documents that the target's bag is counted over, at most.
+TARGET_DOCS = 50_000
+
 # Rows that are sorted to find the last one drawn.
 NEAR_ROWS = 10_000
 
@@ -74,15 +77,19 @@ def _last_drawn(keys: DataFrame, count: int) -> tuple[float, int]:
 
 
 def resampled(docs: DataFrame, target: DataFrame, share: float = 0.5, seed: int = 0, doc_id: str = "doc_id",
-              text: str = "text", buckets: int = BUCKETS) -> DataFrame:
+              text: str = "text", buckets: int = BUCKETS, target_docs: int = TARGET_DOCS) -> DataFrame:
     """``doc_id``, ``log_weight`` (importance) and ``chosen`` of every document; ``share`` of them are chosen.
 
-    ``target`` holds the ids of the target documents in a column named ``doc_id``.  Texts without
+    ``target`` holds the ids of the target documents in a column named ``doc_id``.  The target's bag is counted over
+    ``target_docs`` of them at most, chosen by a hash of the id; the raw one always over all documents.  Texts without
     words, null ones too, have weight 0.  Each row is drawn on its own, with noise that depends on its id,
     its text and ``seed`` alone; equal rows stand or fall together, and the number chosen can exceed the share by them.
     """
     own = docs.select(docs[f"`{doc_id}`"].alias("doc_id"), docs[f"`{text}`"].alias("text"))
-    marked = own.join(target.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
+    # The ids are few and written out, so that Spark sees their size and sends them to the texts, not the texts to them.
+    ids = target.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    sample = checkpointed(ids.limit(target_docs).withColumn("target", F.lit(True)))
+    marked = own.join(sample, "doc_id", "left")
     ratio = log_ratio(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")), buckets)
 
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

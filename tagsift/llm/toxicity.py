@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -97,16 +98,26 @@ def evidence(folded: str, automaton: ahocorasick.Automaton | None) -> float:
         return 0.0
     hits, excused = [], []
     for end, (length, weight) in automaton.iter(folded):
-        (excused if weight is None else hits).append((end - length + 1, end, weight))
-    total = sum(w for a, _, w in hits if not any(x <= a <= y for x, y, _ in excused))
+        start = end - length + 1
+        # The space behind a phrase belongs to the next word.
+        excused.append((start, end)) if weight is None else hits.append((start, weight))
+    excused.sort()
+    total, k, harmless_to = 0.0, 0, 0
+    for start, weight in sorted(hits):
+        while k < len(excused) and excused[k][0] <= start:
+            harmless_to = max(harmless_to, excused[k][1])
+            k += 1
+        if start >= harmless_to:
+            total += weight
     return total / math.log2(2 + folded.count(" ") / 100)
 
 
 def _phrases(folded: str, automaton: ahocorasick.Automaton) -> set[str]:
     """Two-word phrases around the entries in a folded text."""
     words, out = folded.split(), set()
+    spaces = [i for i, c in enumerate(folded) if c == " "]
     for end, (length, _) in automaton.iter(folded):
-        k = folded.count(" ", 0, end - length + 2) - 1
+        k = bisect_left(spaces, end - length + 1)
         out.update(" ".join(words[a:a + 2]) for a in (k - 1, k) if 0 <= a < len(words) - 1)
     return out
 
@@ -125,20 +136,20 @@ def _counted(docs: DataFrame, items) -> DataFrame:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _chosen(rows: list, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Entries by the weight that they have at least; of entries that begin alike, the strongest."""
-    scored = []
-    for r in rows:
-        weight = math.log((r["toxic"] + 0.5) / (n_toxic + 1)) - math.log((r["clean"] + 0.5) / (n_clean + 1))
-        sure = weight - math.sqrt(1 / (r["toxic"] + 0.5) + 1 / (r["clean"] + 0.5))
-        if sure >= MIN_EVIDENCE:
-            scored.append((-sure, len(r["item"]), r["item"]))
+def _evidence_for(n_toxic: int, n_clean: int) -> Column:
+    """The log-ratio of an item's shares of toxic and clean documents, less one standard error."""
+    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    return F.log(toxic / (n_toxic + 1)) - F.log(clean / (n_clean + 1)) - F.sqrt(1 / toxic + 1 / clean)
+
+
+def _chosen(strongest_first: list) -> dict[str, float]:
+    """Weights of the entries; of entries that begin alike, only the strongest."""
     chosen: dict[str, float] = {}
     beginnings: set[str] = set()
-    for sure, _, item in sorted(scored):
+    for item, weight in strongest_first:
         own = {item[:n] for n in range(2, len(item) + 1)}
         if item not in beginnings and not own & chosen.keys():
-            chosen[item] = -sure
+            chosen[item] = weight
             beginnings |= own
     return chosen
 
@@ -169,8 +180,9 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """
     known = labels.select(labels[f"`{doc_id}`"].alias("id"), labels[f"`{label}`"].alias("toxic")).where(
         "id is not null and toxic in (0, 1)").withColumn("dice", F.xxhash64("id", F.lit(5)))
-    sample = known.where("toxic = 1").orderBy("dice", "id").limit(toxic_docs).union(
-        known.where("toxic = 0").orderBy("dice", "id").limit(clean_docs))
+    # The labels are few and written out, so that Spark sees their size and sends them to the texts, not the texts to them.
+    sample = checkpointed(known.where("toxic = 1").orderBy("dice", "id").limit(toxic_docs).union(
+        known.where("toxic = 0").orderBy("dice", "id").limit(clean_docs)))
     own = docs.select(docs[f"`{doc_id}`"].alias("id"), docs[f"`{text}`"].alias("text"))
     sample = checkpointed(own.join(sample, "id"))
     teach, test = sample.where("pmod(dice, 4) > 0"), sample.where("pmod(dice, 4) = 0")
@@ -178,8 +190,8 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     if len(size) < 2:
         return Lexicon()
     entries = _counted(teach, lambda t: _entries(set(t.split()))).where(F.col("toxic") >= MIN_DOCS)
-    strongest = entries.orderBy(F.desc(F.col("toxic") / size[1] - F.col("clean") / size[0]), "item").limit(8 * LEXICON_LIMIT)
-    weights = _chosen(strongest.collect(), size[1], size[0])
+    scored = entries.select("item", _evidence_for(size[1], size[0]).alias("weight")).where(F.col("weight") >= MIN_EVIDENCE)
+    weights = _chosen(scored.orderBy(F.desc("weight"), F.length("item"), "item").limit(8 * LEXICON_LIMIT).collect())
     lexicon = Lexicon(dict(list(weights.items())[:LEXICON_LIMIT]))
     if not weights:
         return lexicon

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -200,6 +201,28 @@ def test_toxicity_catches_disguised_words_in_unseen_documents(spark, no_docs):
     assert toxicity.learn(no_docs, spark.createDataFrame([], "doc_id long, toxic int")) == toxicity.Lexicon()
 
 
+def test_evidence_equals_a_search_for_every_entry():
+    # All words of this lexicon are made up.
+    for _ in range(300):
+        words = [DICE.choice(["grob", "grobnik", "zlot", "soup", "zlotter", "hat"]) for _ in range(DICE.randint(0, 25))]
+        lexicon = toxicity.Lexicon({" grob": 1.0, " zlot": 2.0, " hat ": 4.0},
+                                   frozenset(" ".join(DICE.choices(words or ["a"], k=2)) for _ in range(3)))
+        excused = {i + k for i in range(len(words) - 1) for k in (0, 1) if " ".join(words[i:i + 2]) in lexicon.exceptions}
+        want = sum(w for i, word in enumerate(words) for entry, w in lexicon.weights.items()
+                   if f" {word} ".startswith(entry) and i not in excused)
+        folded = toxicity.fold(" ".join(words))
+        assert toxicity.evidence(folded, lexicon.automaton()) == pytest.approx(want / np.log2(2 + folded.count(" ") / 100))
+
+
+def test_time_grows_with_the_text_only():
+    lexicon = toxicity.Lexicon({" grob": 1.0}, frozenset({"grobnik soup"}))  # made-up words
+    folded = toxicity.fold("grobnik soup grobnik hat " * 40_000)
+    start = time.process_time()
+    assert toxicity.evidence(folded, lexicon.automaton()) == pytest.approx(40_000 / np.log2(2 + folded.count(" ") / 100))
+    assert len(toxicity._phrases(folded, lexicon.automaton())) == 4
+    assert time.process_time() - start < 5
+
+
 def test_packing(docs, no_docs):
     from tokenizers import Tokenizer
     path = f"{TOKENIZERS}/{packing.TOKENIZER_FILE}"
@@ -284,4 +307,22 @@ def test_resampling_prefers_the_target(spark, docs, no_docs):
     chosen = [r.doc_id for r in got if r.chosen]
     assert len(chosen) == 75 and all(k % 2 for k in chosen)
     assert resampling.resampled(docs, target).count() == len(ODD)
+
+
+def test_resampling_weights_equal_a_plain_count(spark):
+    rows = [(k, " ".join(DICE.choices(WORDS, k=DICE.randint(0, 30)))) for k in range(60)] + [(60, None), (7, "one more"), (None, "no id")]
+    wanted = [3, 7, 7, 9, 60, 999, None]
+    got = resampling.resampled(spark.createDataFrame(rows, "doc_id long, text string"),
+                               spark.createDataFrame([(k,) for k in wanted], "doc_id long"), buckets=50).collect()
+    raw, target = np.ones(50), np.ones(50)
+    for k, text in rows:
+        for b in resampling.buckets_of(text, 50):
+            raw[b] += 1
+            target[b] += k is not None and k in wanted
+    ratio = np.log(target / target.sum()) - np.log(raw / raw.sum())
+    assert sorted(r.log_weight for r in got) == pytest.approx(sorted(ratio[resampling.buckets_of(t, 50)].sum() for _, t in rows))
+
+
+def test_resampling_no_documents(spark, no_docs):
+    target = spark.createDataFrame([(1,)], "doc_id long")
     assert resampling.resampled(no_docs, target).count() == 0
