@@ -36,11 +36,13 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 def parse_payload(payload: Column, schema=schemas.PAGE) -> Column:
     """Parse a response line with a declared schema; null unless the whole line is one JSON object.
 
-    The parser stops at the end of the first value, so it gets the line as an
-    array: anything behind the object then breaks the array or adds an element.
+    The parser stops at the end of the first value, so it gets the line twice.  As an
+    array, it shows a second value behind the object; as a field followed by another
+    one, it shows a bracket that closes the array too early.
     """
+    followed = F.from_json(F.concat(F.lit('{"line":'), payload, F.lit(',"end":1}')), "end int")["end"]
     as_array = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema))
-    return F.get(F.get(F.filter(F.array(as_array), lambda a: F.size(a) == 1), 0), 0)
+    return F.when(followed == 1, F.get(F.get(F.filter(F.array(as_array), lambda a: F.size(a) == 1), 0), 0))
 
 
 def distinct_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:

@@ -15,12 +15,14 @@ QUESTIONS = "id bigint, body array<string>, tags array<string>, label int"
 
 def test_only_a_whole_json_object_counts(spark):
     payloads = {1: GOOD, 2: GOOD + " trailing", 3: GOOD + "," + GOOD, 4: f"[{GOOD}]", 5: "7", 6: GOOD[:-2], 7: "", 8: '{"items":[]}',
-                9: '{"error_id":5}'}
+                9: '{"error_id":5}', 10: GOOD + "]", 11: GOOD + "] x", 12: GOOD + "}", 13: GOOD + "} x", 14: GOOD + '],"line":[1',
+                15: GOOD + '},{"line":1', 16: "null", 17: f" {GOOD} "}
     pages = spark.createDataFrame([(k, k, None, p) for k, p in payloads.items()],
                                   "page_id bigint, requested_id bigint, fetched_at timestamp, payload string")
     got = {r.page_id: (r.status, r["items"], r.missing_text) for r in validate_pages(pages).collect()}
-    assert got == {1: ("ok", 1, 1), 8: ("empty", 0, 0), 9: ("error", 0, 0), **{k: ("malformed", 0, 0) for k in range(2, 8)}}
-    assert [(r.page_id, r.question_id) for r in question_items(pages).collect()] == [(1, 1)]
+    bad = [k for k in payloads if k not in (1, 8, 9, 17)]
+    assert got == {1: ("ok", 1, 1), 17: ("ok", 1, 1), 8: ("empty", 0, 0), 9: ("error", 0, 0), **{k: ("malformed", 0, 0) for k in bad}}
+    assert sorted((r.page_id, r.question_id) for r in question_items(pages).collect()) == [(1, 1), (17, 1)]
 
 
 def test_only_outer_spaces_are_trimmed(spark):
