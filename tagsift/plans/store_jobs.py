@@ -12,12 +12,15 @@ from tagsift.operators.joins import checkpointed
 from tagsift.operators.store import QuestionStore
 from tagsift.plans.inputs import Inputs, inputs
 from tagsift.session import new_run_folder
+from tagsift.sources import schemas
 from tagsift.sources.delimited import parse_lines, split_exportable
-from tagsift.sources.pages import question_items, validate_pages
+from tagsift.sources.pages import distinct_pages, items_of, parsed_pages, status_of, tags_of
 from tagsift.operators.versions import latest_versions
 from tagsift.operators.corpus import preprocess
 from tagsift.operators.stopwords import stop_set
-from tagsift.sources.pages import all_tags
+
+# Times at which one arrival of landed pages ends and the next begins.
+ARRIVAL_BOUNDS = ("2026-06-01T00:00:00Z",)
 
 
 def open_store(src: Inputs, root: str | None, name: str) -> QuestionStore:
@@ -64,12 +67,15 @@ def document_frequency_merge(spark: SparkSession, folder: str, out: str | None =
     return store.write("dictionary", ops.merge_document_frequency(stored, delta))
 
 
-def dictionary_after_upsert(stored_df: DataFrame, replaced: DataFrame, added: DataFrame) -> DataFrame:
-    """Update stored df for an upsert: subtract the replaced rows' words, add the new rows' words."""
+def dictionary_change(replaced: DataFrame, added: DataFrame) -> DataFrame:
+    """What an upsert changes in df: the replaced rows' words taken away, the new rows' words added."""
     minus = features.document_frequency_of_rows(replaced).select("word", (-F.col("df")).alias("df"))
-    plus = features.document_frequency_of_rows(added)
-    merged = ops.merge_document_frequency(stored_df, minus.unionByName(plus))
-    return merged.where(F.col("df") > 0)
+    return ops.merge_document_frequency(minus, features.document_frequency_of_rows(added)).where(F.col("df") != 0)
+
+
+def dictionary_after_upsert(stored_df: DataFrame, replaced: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored df after an upsert."""
+    return ops.merge_document_frequency(stored_df, dictionary_change(replaced, added)).where(F.col("df") > 0)
 
 
 def _replaced_rows(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -131,32 +137,79 @@ def ingest(src: Inputs, store: QuestionStore) -> DataFrame:
     Unusable pages go to the quarantine table; the labelled questions are
     upserted by id, the dictionary is updated for the replaced and added rows,
     and the stop table becomes the set of stored words and ingested tags.
+    Each payload is parsed once.
     All tables change in one commit: running it twice on the same input, or
     again after it was stopped midway, gives the same tables.
     """
-    status = checkpointed(validate_pages(src.pages))
-    latest = latest_versions(question_items(src.pages, dedupe=False))  # unusable pages have no items
-    stop = stop_set(src.spark, src.stop_list, all_tags(src.pages))
-    labels = src.labels()
-    added = checkpointed(new_rows(preprocess(latest, stop, labels)))
+    parsed = checkpointed(parsed_pages(src.pages))
+    stop = stop_set(src.spark, src.stop_list, tags_of(parsed))
+    added = checkpointed(new_rows(preprocess(latest_versions(items_of(parsed)), stop, src.labels())))
     stored = store.read("questions")
-    stored_df = store.read("dictionary")
     tags = added.select(F.explode("tags").alias("stopword"))
-    store.write_all({
-        "quarantine": status.where(F.col("status") != "ok"),
-        "dictionary": dictionary_after_upsert(stored_df, _replaced_rows(stored, added), added),
-        "stop_words": ops.stop_words_set(store.read("stop_words"), tags),
-        "questions": ops.upsert_questions(stored, added),
-    })
+    store.commit(
+        replaced={"quarantine": _unusable(parsed),
+                  "stop_words": ops.stop_words_set(store.read("stop_words"), tags),
+                  "questions": ops.upsert_questions(stored, added)},
+        added={"dictionary": dictionary_change(_replaced_rows(stored, added), added)})
     return store.read("questions")
 
 
+def _unusable(parsed: DataFrame) -> DataFrame:
+    """Parsed pages that give no question, each once."""
+    return distinct_pages(status_of(parsed).where(F.col("status") != "ok"))
+
+
 def ingest_labelled_questions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Batch ingest into a store created from the given tables; returns the question table written."""
     src = inputs(spark, folder)
     return ingest(src, open_store(src, out, "ingest"))
 
 
+def ingest_arrival(store: QuestionStore, arrival: str, pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add one arrival of landed pages to ``store``, without any page of earlier ones.
+
+    The labelled questions on these pages (``labels`` as of ``current_labels``) replace the
+    stored rows of their ids.  Tags stop words from their own arrival on, so the stop table
+    collects the tags of all pages, and stems stored earlier stay.  The store keeps a ledger
+    of arrivals, written in the same commit; one that is in it is left alone.
+    """
+    ledger = store.read("arrivals", schemas.ARRIVALS)
+    if ledger.where(F.col("arrival") == arrival).head(1):
+        return store.read("questions")
+    parsed = checkpointed(parsed_pages(pages))
+    tags = checkpointed(tags_of(parsed))
+    stored, stop_words = store.read("questions"), store.read("stop_words")
+    latest = latest_versions(items_of(parsed)).join(labels.select("question_id"), "question_id", "left_semi")
+    added = checkpointed(new_rows(preprocess(latest, stop_set(store.spark, stop_words, tags), labels)))
+    entry = (arrival, parsed.select("page_id").distinct().count(), added.count())
+    store.commit(
+        replaced={"questions": ops.upsert_questions(stored, added),
+                  "stop_words": ops.stop_words_set(stop_words, tags.select(F.col("tag").alias("stopword")))},
+        added={"dictionary": dictionary_change(_replaced_rows(stored, added), added),
+               "quarantine": _unusable(parsed),
+               "arrivals": store.spark.createDataFrame([entry], schemas.ARRIVALS)})
+    return store.read("questions")
+
+
+def ingest_incremental(spark: SparkSession, folder: str, out: str | None = None,
+                       bounds: tuple[str, ...] = ARRIVAL_BOUNDS) -> DataFrame:
+    """Ingest landed pages arrival by arrival, each split off by its time of fetching; returns the question table.
+
+    Only the pages of an arrival that isn't in the store's ledger yet are read.
+    """
+    src = inputs(spark, folder)
+    store = open_store(src, out, "arrivals")
+    labels = checkpointed(src.labels())
+    for since, until in zip((None, *bounds), (*bounds, None)):
+        pages = src.pages
+        if since:
+            pages = pages.where(F.col("fetched_at") >= F.lit(since).cast("timestamp"))
+        if until:
+            pages = pages.where(F.col("fetched_at") < F.lit(until).cast("timestamp"))
+        ingest_arrival(store, f"from {since or 'the start'} until {until or 'now'}", pages, labels)
+    return store.read("questions")
+
+
 def export_questions_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write stored questions as delimited lines; rows with a delimiter inside go to rejects."""
     src = inputs(spark, folder)

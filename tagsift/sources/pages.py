@@ -63,8 +63,16 @@ def question_items(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     whose result does not change with copies (such as the newest version of
     each question) can skip that shuffle.
     """
-    src = distinct_pages(pages) if dedupe else pages
-    parsed = src.select("page_id", "fetched_at", parse_payload(F.col("payload")).alias("p"))
+    return items_of(parsed_pages(distinct_pages(pages) if dedupe else pages))
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Landed responses with their payload parsed into ``p``, for jobs that read it several times."""
+    return pages.select("page_id", "requested_id", "fetched_at", parse_payload(F.col("payload")).alias("p"))
+
+
+def items_of(parsed: DataFrame) -> DataFrame:
+    """Rows as of :func:`question_items`, from responses that are parsed already."""
     items = parsed.select("page_id", "fetched_at", F.posexplode(F.col("p.items")).alias("position", "item"))
     return (items
             .where(F.col("item.question_id").isNotNull())
@@ -81,13 +89,17 @@ def question_items(pages: DataFrame, dedupe: bool = True) -> DataFrame:
             ))
 
 
-def all_tags(pages: DataFrame) -> DataFrame:
-    """Distinct tags over every item of every landed response, verbatim (column ``tag``)."""
-    parsed = pages.select(parse_payload(F.col("payload"), schemas.PAGE_TAGS).alias("p"))
+def tags_of(parsed: DataFrame) -> DataFrame:
+    """Distinct tags over every item of parsed responses, verbatim (column ``tag``)."""
     items = parsed.select(F.explode(F.col("p.items")).alias("item")).where(F.col("item.question_id").isNotNull())
     return items.select(F.explode(F.col("item.tags")).alias("tag")).where(F.col("tag").isNotNull()).distinct()
 
 
+def all_tags(pages: DataFrame) -> DataFrame:
+    """Distinct tags over every item of every landed response, verbatim (column ``tag``)."""
+    return tags_of(pages.select(parse_payload(F.col("payload"), schemas.PAGE_TAGS).alias("p")))
+
+
 def validate_pages(pages: DataFrame) -> DataFrame:
     """Status of every distinct landed response.
 
@@ -96,9 +108,11 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     ``missing_text`` those whose title or body is null or missing; both are 0
     unless the status is ok.
     """
-    parsed = distinct_pages(pages).select(
-        "page_id", "requested_id", "fetched_at",
-        parse_payload(F.col("payload")).alias("p"))
+    return status_of(parsed_pages(distinct_pages(pages)))
+
+
+def status_of(parsed: DataFrame) -> DataFrame:
+    """Rows as of :func:`validate_pages`, one for each parsed response."""
     items = F.col("p.items")
     status = (F.when(F.col("p").isNull(), F.lit("malformed"))
               .when(items.isNull(), F.lit("error"))

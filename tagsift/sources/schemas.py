@@ -53,3 +53,10 @@ DICTIONARY = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("df", T.LongType()),
 ])
+
+# Ledger of the landed pages that a store has taken in.
+ARRIVALS = T.StructType([
+    T.StructField("arrival", T.StringType()),
+    T.StructField("pages", T.LongType()),
+    T.StructField("questions", T.LongType()),
+])
