@@ -6,8 +6,8 @@ Tables: ``questions`` (id, body, tags, label), ``dictionary`` (word, df),
 names the folders that make up each table, and only the newest manifest counts.  So a
 job never overwrites its own input, several tables change together or not at
 all, and what a failed job has written is never read and never in the way.
-A stream names its micro-batch in the commit, so a batch that is replayed after a
-crash can tell whether its rows are in.  The store assumes one writer.
+A stream that looks up what it has stored before it adds to it therefore counts nothing
+twice, wherever it stops.  The store assumes one writer.
 
 Counts in the dictionary add up over its folders, so a job adds what has changed
 instead of writing all words again.
@@ -52,26 +52,19 @@ class QuestionStore:
         names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
         return max((int(n) for n in names if n.isdigit()), default=-1)
 
-    def _manifest(self) -> dict:
+    def tables(self) -> dict[str, list[str]]:
+        """The folders of each table."""
         newest = self._newest_manifest()
         if newest < 0:
-            return {"tables": {}, "batches": {}}
+            return {}
         return json.loads(self.spark.read.text(f"{self.root}/manifests/{newest}", wholetext=True).first()["value"])
 
-    def tables(self) -> dict[str, list[str]]:
-        """The folders of each table."""
-        return self._manifest()["tables"]
-
-    def holds_batch(self, stream: str, number: int) -> bool:
-        """Whether micro-batch ``number`` of ``stream`` has been committed."""
-        return self._manifest()["batches"].get(stream, -1) >= number
-
-    def _publish(self, manifest: dict) -> None:
+    def _publish(self, tables: dict[str, list[str]]) -> None:
         """Renaming the manifest makes it visible as a whole."""
         fs, path = self._file_system()
         draft = path(f"{self.root}/manifests/draft-{uuid.uuid4().hex}")
         out = fs.create(draft)
-        out.write(bytearray(json.dumps(manifest).encode()))
+        out.write(bytearray(json.dumps(tables).encode()))
         out.close()
         if not fs.rename(draft, path(f"{self.root}/manifests/{self._newest_manifest() + 1}")):
             raise OSError(f"the manifest of {self.root} can't be published")
@@ -97,24 +90,21 @@ class QuestionStore:
             df = df.groupBy("word").agg(F.sum("df").alias("df")).where("df > 0")
         return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
-    def commit(self, replaced: dict[str, DataFrame] | None = None, added: dict[str, DataFrame] | None = None,
-               batch: tuple[str, int] | None = None) -> None:
+    def commit(self, replaced: dict[str, DataFrame] | None = None, added: dict[str, DataFrame] | None = None) -> None:
         """Replace some tables and add rows to others, all at once.
 
-        ``batch`` names the stream and the number of the micro-batch that the rows come from.
         What a table has in ``MAX_FOLDERS`` folders is written again as one.
         """
         folders = {name: [self._put(name, df)] for name, df in (replaced or {}).items()}
-        old = self._manifest()
+        old = self.tables()
         for name, df in (added or {}).items():
             schema = SCHEMAS.get(name)
             rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
-            before = old["tables"].get(name, [])
-            if len(before) < MAX_FOLDERS:
-                folders[name] = [*before, self._put(name, rows)]
-            else:
-                folders[name] = [self._put(name, self.read(name)), self._put(name, rows)]
-        self._publish({"tables": old["tables"] | folders, "batches": old["batches"] | dict([batch] if batch else [])})
+            before = old.get(name, [])
+            if len(before) >= MAX_FOLDERS:
+                before = [self._put(name, self.read(name))]
+            folders[name] = [*before, self._put(name, rows)]
+        self._publish(old | folders)
 
     def write_all(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables in one commit."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagsift.operators.corpus import labelled, stem_kept_tokens
 from tagsift.operators.joins import checkpointed, checkpointed_by
 from tagsift.operators.rocchio import fit
-from tagsift.operators.versions import latest_versions
+from tagsift.operators.versions import latest_versions, versions_as_of
 from tagsift.plans.inputs import inputs
 from tagsift.plans.model_jobs import corpus
 from tagsift.sources.pages import feed_items, question_items
@@ -103,3 +103,21 @@ def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
     if not results:
         return spark.createDataFrame([], "month date, training bigint, scored bigint, correct bigint, majority_correct bigint")
     return reduce(DataFrame.unionByName, results).where("scored > 0")
+
+
+def labels_as_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label request with the text its curator could see, and whether title or body was edited since.
+
+    Only pages of requested questions are kept, and texts are looked up once the versions are known.
+    """
+    src = inputs(spark, folder)
+    requests = checkpointed(valid_requests(src.requests))
+    items = checkpointed(question_items(src.pages, dedupe=False).join(
+        requests.select("question_id").distinct(), "question_id", "left_semi"))
+    seen = checkpointed(versions_as_of(items, requests.withColumnRenamed("requested_at", "at")))
+    key = ["question_id", "page_id", "position"]
+    texts = items.join(seen.select(*key).distinct(), key, "left_semi").dropDuplicates(key).select(*key, "title", "body", "tags")
+    now = latest_versions(items).select("question_id", F.struct("title", "body").alias("now"))
+    return seen.join(texts, key, "left").join(now, "question_id", "left").select(
+        "request_id", "question_id", "label", F.col("at").alias("requested_at"), "page_id", "title", "body", "tags",
+        F.when(F.col("page_id").isNotNull(), F.struct("title", "body") != F.col("now")).alias("edited_since"))

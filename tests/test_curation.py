@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagsift.operators.stopwords import default_stop_words
 from tagsift.plans import curation_jobs
@@ -101,3 +102,19 @@ def test_backtest_by_month(spark, case):
                       sum(v[1] == usual for v in test.values())))
     got = curation_jobs.backtest_by_month(spark, folder).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_labels_as_seen(spark, case):
+    folder, tables, _ = case
+    items = bf.parse_items(tables["question_pages"])
+    now, want = bf.latest(items), set()
+    for r in _requests(tables):
+        q = r["question_id"]
+        seen = bf.latest([i for i in items if i["question_id"] == q and i["fetched_at"] < r["requested_at"]]).get(q)
+        text = (None,) * 5 if seen is None else (seen["page_id"], seen["title"], seen["body"], tuple(seen["tags"]),
+                                                 (seen["title"], seen["body"]) != (now[q]["title"], now[q]["body"]))
+        want.add((r["request_id"], q, r["label"], r["requested_at"].isoformat(" "), *text))
+    got = curation_jobs.labels_as_seen(spark, folder).withColumn("requested_at", F.col("requested_at").cast("string")).collect()
+    moment = lambda t: datetime.fromisoformat(t).isoformat(" ")
+    assert {(*r[:3], moment(r[3]), *r[4:7], None if r.tags is None else tuple(r.tags), r.edited_since) for r in got} == want
+    assert len(got) == len(want) and any(r.edited_since for r in got) and any(r.edited_since is None for r in got)
