@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagsift.operators.timeline import with_greatest_so_far
+
 VERSION_COLUMNS = ["page_id", "position", "fetched_at", "title", "body", "tags",
                    "creation_date", "last_activity_date"]
 
@@ -37,19 +39,13 @@ def versions_as_of(items: DataFrame, moments: DataFrame) -> DataFrame:
     """The newest version of a question that had been fetched before each moment.
 
     ``moments`` has columns question_id and ``at``; the result adds page_id and position of the version, null if there was none yet.
-    Versions and moments are put in order of time and the newest version so far is carried along, first within each
-    day and then from day to day, so no range of times is joined and a question with very many pages is dealt out by its days.
+    Versions and moments are put in order of time and the newest version so far is carried along, so no
+    range of times is joined.
     """
     order = F.struct("last_activity_date", "fetched_at", "page_id", (-F.col("position")).alias("p"))
     fetched = items.select("question_id", F.col("fetched_at").alias("at"), F.lit(1).alias("fetched"), order.alias("v"),
                            *[F.lit(None).alias(c) for c in moments.columns if c not in ("question_id", "at")])
     asked = moments.withColumn("fetched", F.lit(0)).withColumn("v", F.lit(None))
     # A version fetched at the very moment comes after it.
-    events = fetched.unionByName(asked).withColumn("day", F.to_date("at"))
-    so_far = Window.partitionBy("question_id", "day").orderBy("at", "fetched").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("question_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = events.groupBy("question_id", "day").agg(F.max("v").alias("newest")).select(
-        "question_id", "day", F.max("newest").over(earlier).alias("before"))
-    placed = events.withColumn("v", F.max("v").over(so_far)).where("fetched = 0").join(daily, ["question_id", "day"])
-    seen = F.greatest("v", "before")
-    return placed.select(*moments.columns, seen["page_id"].alias("page_id"), (-seen["p"]).alias("position"))
+    placed = with_greatest_so_far(fetched.unionByName(asked), "question_id", ["at", "fetched"], "v", "seen").where("fetched = 0")
+    return placed.select(*moments.columns, F.col("seen.page_id").alias("page_id"), (-F.col("seen.p")).alias("position"))
