@@ -13,8 +13,11 @@ from collections.abc import Callable, Iterator
 # as white space; the tokenizers don't.
 _BREAK = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
 
-# Chunks that a worker remembers; it forgets them all when there are more.
-REMEMBERED = 600_000
+# Characters of chunks that a worker remembers; it forgets them all when there are more.
+REMEMBERED_CHARS = 6_000_000
+
+# Longer chunks, as in text without spaces, hardly come again and are forgotten with the next texts.
+LONG_CHUNK = 64
 
 # Characters of text that are split at a time, to bound the memory of the lists.
 GROUP_CHARS = 1_000_000
@@ -41,15 +44,22 @@ def groups(texts: list[str]) -> Iterator[list[str]]:
 class Remembered(dict):
     """What ``encode`` gives for each chunk, found for all new ones at once."""
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = REMEMBERED):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = REMEMBERED_CHARS):
         super().__init__()
         self._encode = encode
         self._limit = limit
+        self._chars = 0
+        self._long: list[str] = []
 
     def learn(self, chunks: list[list[str]]) -> None:
-        """Make sure that every chunk in ``chunks`` is known."""
-        if len(self) > self._limit:
+        """Make sure that every chunk in ``chunks`` is known until the next call."""
+        for chunk in self._long:
+            self.pop(chunk, None)
+        if self._chars > self._limit:
             self.clear()
+            self._chars = 0
         new = list(set().union(*chunks).difference(self))
         if new:
             self.update(zip(new, self._encode(new), strict=True))
+        self._long = [c for c in new if len(c) > LONG_CHUNK]
+        self._chars += sum(map(len, new)) - sum(map(len, self._long))

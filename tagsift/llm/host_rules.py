@@ -30,6 +30,9 @@ HOST_RATE_LIMIT = 0.3
 # How many times a rule's limit a document may reach on a host that breaks the rule as often as all hosts do.
 USUAL_LEEWAY = 2.0
 
+# How many times a rule's limit a document may reach on any host, however good its record.
+MOST_LEEWAY = 4.0
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -150,7 +153,8 @@ def judge(docs: DataFrame, host_rate_limit: float = HOST_RATE_LIMIT) -> DataFram
     def leeway(r: str) -> Column:
         rate = (F.col(r) + prior[r][0]) / (F.col("n") + sum(prior[r]))
         usual = prior[r][0] / sum(prior[r])
-        return F.when(rate > host_rate_limit, 1.0).otherwise(F.greatest(F.lit(1.0), USUAL_LEEWAY * usual / rate))
+        return F.when(rate > host_rate_limit, 1.0).otherwise(
+            F.least(F.lit(MOST_LEEWAY), F.greatest(F.lit(1.0), USUAL_LEEWAY * usual / rate)))
 
     record = hosts.select(F.col("host").alias("known_host"), *[leeway(r).alias(f"host_{r}") for r in rated])
     judged = docs.join(record, docs["host"] == record["known_host"], "left")

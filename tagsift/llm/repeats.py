@@ -209,7 +209,8 @@ def repeated_spans(texts: DataFrame, size: int = SIZE, gram: int = GRAM, group_b
     again = crowded.groupBy("anchor", "digest").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     verdict = judged.where("digest is null").drop("digest").union(
         crowded.join(again, ["anchor", "digest"]).select("anchor", "content", "first", "last"))
-    ranges = verdict.groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    # Written out like ``live``, so that Spark can split content with very many copies.
+    ranges = checkpointed(verdict.groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
     return (live.join(ranges, ["anchor", "content"])
             .select("key", F.transform("ranges", lambda r: F.struct(
                 (F.col("at") + r["first"]).alias("first"), (F.col("at") + r["last"] + size).alias("last"))).alias("spans"))

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tagsift.llm import host_rules, licenses, packing, repeats, resampling, sentence_pieces, simhash, token_counts, toxicity
+from tagsift.llm import chunks, host_rules, licenses, packing, repeats, resampling, sentence_pieces, simhash, token_counts, toxicity
 from tagsift.llm.components import components
 from tagsift.llm.suffixes import repeated_starts, sort_suffixes
 from tagsift.llm.tables import table
@@ -73,7 +73,8 @@ def test_bad_host_loses_only_documents_that_break_its_rule(spark):
     rows += [(k, prose(30), "good") for k in range(200, 260)]
     kept = {r.row.doc_id for r in host_rules.host_rules(
         spark.createDataFrame(rows, "doc_id long, text string, source string"), ("doc_id",)).where("kept").collect()}
-    assert kept == {100, 101, *range(200, 260)}
+    # Document 101 breaks the rule thirty times over, which no record excuses.
+    assert kept == {100, *range(200, 260)}
 
 
 def test_gross_breaches_are_rejected_when_every_host_has_a_few(spark):
@@ -223,6 +224,16 @@ def test_time_grows_with_the_text_only():
     assert time.process_time() - start < 5
 
 
+def test_memory_of_chunks_is_bounded_by_characters():
+    known = chunks.Remembered(lambda new: [len(c) for c in new], limit=5000)
+    for k in range(50):
+        words = [f"{k}-{i}" + "語" * (300 if i % 2 else 5) for i in range(40)]  # text without spaces, made up
+        known.learn([words])
+        assert [known[w] for w in words] == [len(w) for w in words]
+        assert sum(len(w) for w in known if len(w) <= chunks.LONG_CHUNK) <= 5000 + sum(map(len, words))
+        assert sum(len(w) > chunks.LONG_CHUNK for w in known) == 20
+
+
 def test_packing(docs, no_docs):
     from tokenizers import Tokenizer
     path = f"{TOKENIZERS}/{packing.TOKENIZER_FILE}"
