@@ -40,14 +40,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
         F.col("doc_id").alias("number"), F.col("component_id").alias("group"))
     members = checkpointed(groups.join(rows.select("number", "row.doc_id"), "number"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))["number"]
-    kept = members.groupBy("group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    # Written out like ``members``, so that Spark can split a group with very many copies.
+    kept = checkpointed(members.groupBy("group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1"))
     copies = members.join(kept, "group").where("number <> kept").select("number")
     return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur elsewhere too; characters cut in part go as a whole."""
-    cut = repeats.without_repeats(docs, readable=True)
+    """Cut passages that occur elsewhere too; characters cut in part go as a whole, and so do documents with nothing left."""
+    cut = repeats.without_repeats(docs, readable=True).where("kept <> '' or size(removed) = 0")
     columns = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
     return cut.select(*[columns[c].alias(c) if c in columns else F.col(f"row.`{c}`") for c in docs.columns])
 
