@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 # as white space; the tokenizers don't.
 _BREAK = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
 
-# Characters of chunks that a worker remembers; it forgets them all when there are more.
+# Chunks that a worker remembers, and their characters; it forgets them all when there are more of either.
+REMEMBERED = 600_000
 REMEMBERED_CHARS = 6_000_000
 
 # Longer chunks, as in text without spaces, hardly come again and are forgotten with the next texts.
@@ -44,10 +45,11 @@ def groups(texts: list[str]) -> Iterator[list[str]]:
 class Remembered(dict):
     """What ``encode`` gives for each chunk, found for all new ones at once."""
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = REMEMBERED_CHARS):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = REMEMBERED, chars: int = REMEMBERED_CHARS):
         super().__init__()
         self._encode = encode
         self._limit = limit
+        self._limit_chars = chars
         self._chars = 0
         self._long: list[str] = []
 
@@ -55,7 +57,7 @@ class Remembered(dict):
         """Make sure that every chunk in ``chunks`` is known until the next call."""
         for chunk in self._long:
             self.pop(chunk, None)
-        if self._chars > self._limit:
+        if len(self) > self._limit or self._chars > self._limit_chars:
             self.clear()
             self._chars = 0
         new = list(set().union(*chunks).difference(self))

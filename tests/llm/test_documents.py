@@ -225,13 +225,13 @@ def test_time_grows_with_the_text_only():
 
 
 def test_memory_of_chunks_is_bounded_by_characters():
-    known = chunks.Remembered(lambda new: [len(c) for c in new], limit=5000)
+    known = chunks.Remembered(lambda new: [len(c) for c in new], limit=100, chars=5000)
     for k in range(50):
         words = [f"{k}-{i}" + "語" * (300 if i % 2 else 5) for i in range(40)]  # text without spaces, made up
         known.learn([words])
         assert [known[w] for w in words] == [len(w) for w in words]
         assert sum(len(w) for w in known if len(w) <= chunks.LONG_CHUNK) <= 5000 + sum(map(len, words))
-        assert sum(len(w) > chunks.LONG_CHUNK for w in known) == 20
+        assert sum(len(w) > chunks.LONG_CHUNK for w in known) == 20 and len(known) <= 100 + len(words)
 
 
 def test_packing(docs, no_docs):
