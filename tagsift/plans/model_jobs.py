@@ -10,6 +10,7 @@ from tagsift.operators.corpus import labelled, unlabelled
 from tagsift.operators.joins import checkpointed, checkpointed_by
 from tagsift.operators.rocchio import RocchioModel, fit, term_statistics
 from tagsift.operators.store import QuestionStore
+from tagsift.operators.tagging import nearest_tags
 from tagsift.plans.inputs import inputs
 from tagsift.session import new_run_folder
 
@@ -220,6 +221,11 @@ def classify_store(spark: SparkSession, folder: str, out: str | None = None) ->
         "id", F.col("label").alias("stored_label"), "distance_0", "distance_1", "prediction")
 
 
+def suggest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five further tags for every question: those whose centroids lie nearest to it."""
+    return nearest_tags(corpus(spark, folder))
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Train without the labelled questions whose id is divisible by 5, then score those."""
     q = corpus(spark, folder)

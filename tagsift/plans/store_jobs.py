@@ -210,6 +210,36 @@ def ingest_incremental(spark: SparkSession, folder: str, out: str | None = None,
     return store.read("questions")
 
 
+def deleted_questions(parsed: DataFrame) -> DataFrame:
+    """Ids (column ``id``) that the forum answered with no item after it last gave their question, or ever since.
+
+    ``parsed`` holds responses as of ``parsed_pages``.  A question that came with content at the same time is there.
+    """
+    gone = status_of(parsed).where("status = 'empty'").select(
+        F.col("requested_id").alias("id"), F.col("fetched_at").alias("gone_at"), F.lit(None).cast("timestamp").alias("seen_at"))
+    seen = items_of(parsed).select(
+        F.col("question_id").alias("id"), F.lit(None).cast("timestamp").alias("gone_at"), F.col("fetched_at").alias("seen_at"))
+    last = gone.unionByName(seen).groupBy("id").agg(F.max("gone_at").alias("gone_at"), F.max("seen_at").alias("seen_at"))
+    return last.where("id is not null and gone_at is not null and (seen_at is null or gone_at > seen_at)").select("id")
+
+
+def remove_deleted(store: QuestionStore, pages: DataFrame) -> DataFrame:
+    """Remove every stored row of questions that ``pages`` show to be deleted, and recount the dictionary.
+
+    Both tables change in one commit, and running it again changes nothing.
+    """
+    deleted = deleted_questions(checkpointed(parsed_pages(pages)))
+    kept = checkpointed(store.read("questions").join(deleted, "id", "left_anti").select("id", "body", "tags", "label"))
+    store.write_all({"questions": kept, "dictionary": features.document_frequency_of_rows(kept)})
+    return store.read("questions")
+
+
+def remove_deleted_questions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Remove deleted questions from a store created from the given tables; returns the question table written."""
+    src = inputs(spark, folder)
+    return remove_deleted(open_store(src, out, "deleted"), src.pages)
+
+
 def export_questions_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write stored questions as delimited lines; rows with a delimiter inside go to rejects."""
     src = inputs(spark, folder)
