@@ -4,8 +4,9 @@ Texts and templates are reduced to lower-case words, and runs of words, wherever
 lines break, are compared with templates by the Dice coefficient of their word pairs.
 The coefficient can only reach the limit if most pairs of the template occur, so texts
 without any of a few words per template are ruled out first, and runs are only tried
-where enough of a template's pairs lie close together.  Everything here is a column
-expression.
+where enough of a template's pairs lie close together.  Long licences are also known by
+their full texts: a text is compared with those of about its size as a whole.  Everything
+here is a column expression.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from tagsift.llm.tables import let
 
 SIMILARITY = 0.8
 
+# What a run of words that matches a template is described by.
+RUNS = "array<struct<unlike:double,shortness:int,license:string,first:int,last:int>>"
+
 _VERBATIM = ("Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it "
              "is not allowed.")
 _BSD_CONDITIONS = (
@@ -41,6 +46,20 @@ _BSD_DISCLAIMER = (
     "POSSIBILITY OF SUCH DAMAGE."
 )
 
+# Full texts of long licences, in files named by SPDX identifier.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
+
+# What the AGPL 3 says where the GPL 3 has its section 13; apart from titles and preamble they are alike.
+_AGPL_SECTION_13 = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of "
+    "this License, if you modify the Program, your modified version must prominently offer all users interacting with "
+    "it remotely through a computer network (if your version supports such interaction) an opportunity to receive the "
+    "Corresponding Source of your version by providing access to the Corresponding Source from a network server at no "
+    "charge, through some standard or customary means of facilitating copying of software. This Corresponding Source "
+    "shall include the Corresponding Source for any work covered by version 3 of the GNU General Public License that "
+    "is incorporated pursuant to the following paragraph. "
+)
+
 # Usual notices by SPDX identifier.  Short licences are given in full where no single paragraph tells
 # them apart; long ones by the words that their full text opens with.
 TEMPLATES = {
@@ -119,6 +138,17 @@ TEMPLATES = {
 }
 
 
+def full_texts(folder: Path = FULL_TEXTS) -> dict[str, str]:
+    """The full text of each long licence by SPDX identifier."""
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in sorted(folder.glob("*.txt"))}
+    if gpl := texts.get("GPL-3.0-only"):
+        before, _, rest = gpl.partition("  13. Use with the GNU Affero")
+        after = rest.partition("  14. Revised Versions")[2]
+        texts["AGPL-3.0-only"] = (f"{before}{_AGPL_SECTION_13}14. Revised Versions{after}"
+                                  .replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC").replace("the GNU General", "the GNU Affero General"))
+    return texts
+
+
 def _plain(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
@@ -172,6 +202,19 @@ def _runs(pairs: Column, hits: Column, name: str, template: list[str], similarit
     return F.filter(F.transform(let(best, peaks), compared), lambda m: m.unlike <= -similarity)
 
 
+def _full_copy(pairs: Column, licences: dict[str, str], similarity: float) -> Column:
+    """The licence of ``licences`` that a text with these ``pairs`` is a copy of as a whole; null if none."""
+    def compared(own: Column, name: str, known: list[str]) -> Column:
+        # Sets that differ more in size can't be similar enough.
+        alike = F.size(own).between(len(known) * similarity / (2 - similarity), len(known) * (2 - similarity) / similarity)
+        shared = F.size(F.array_intersect(own, F.split(F.lit("\n".join(known)), "\n")))
+        return F.when(alike, F.struct((2.0 * shared / (F.size(own) + len(known))).alias("similarity"), F.lit(name).alias("license")))
+
+    known = {name: sorted(set(_pairs(text))) for name, text in licences.items()}
+    best = let(F.array_distinct(pairs), lambda own: F.array_max(F.array(*[compared(own, name, p) for name, p in known.items() if p])))
+    return let(best, lambda b: F.when(b.similarity >= similarity, b))
+
+
 def _apart(matches: Column) -> Column:
     """The best of ``matches`` and all others that don't overlap a better one."""
     return F.aggregate(F.array_sort(matches), F.filter(matches, lambda m: F.lit(False)), lambda taken, m: F.when(
@@ -187,14 +230,18 @@ def _line_of(text: Column, word: Column) -> Column:
 
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
-                    templates: dict[str, list[str]] | None = None) -> DataFrame:
+                    templates: dict[str, list[str]] | None = None, licences: dict[str, str] | None = None) -> DataFrame:
     """One row per licence notice in a text: ``doc_id``, ``line`` from 0, ``license``, ``similarity``.
 
     A notice may be part of a line or wrapped over several, with comment signs between;
     ``line`` is where it starts, or -1 if it is the whole of a text of several lines.  Of
     matches that overlap the most similar counts, then the longest, then the first
-    by name.  Null and empty texts, and texts of one word, match nothing.
+    by name.  A text that as a whole is a copy of one of ``licences`` (by default :func:`full_texts`)
+    gives that one row, with line -1, whatever notices it holds; it must have the word "license".
+    Null and empty texts, and texts of one word, match nothing.  Rows are handled one by one, so
+    repeated rows give repeated notices; other columns are ignored.
     """
+    licences = full_texts() if licences is None else licences
     known = [(name, _pairs(t)) for name, ts in (templates or TEMPLATES).items() for t in ts]
     known = [(name, p) for name, p in known if p]
     # Dice is at most 2 shared / (shared + template), which bounds what a match must share.
@@ -203,7 +250,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     every = sorted({x for _, p in known for x in p})
 
     def may_match(plain: Column) -> Column:
-        return F.exists(F.array(*[F.lit(f" {w} ") for w in telling]), lambda w: F.contains(plain, w))
+        return F.exists(F.array(*[F.lit(f" {w} ") for w in [*telling, "license"]]), lambda w: F.contains(plain, w))
 
     def matches(pairs: Column) -> Column:
         hits = F.filter(F.transform(pairs, lambda x, i: F.when(x.isin(every), F.struct(x.alias("pair"), i.alias("at")))),
@@ -215,8 +262,13 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     near = whole.where(let(F.concat(F.lit(" "), _plain(F.col("text")), F.lit(" ")), may_match))
     pairs = let(F.split(_plain(F.col("text")), " "), lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1))))
-    found = near.select("doc_id", "text", let(pairs, matches).alias("found"))
-    runs = found.select("doc_id", "text", "found.n", F.explode("found.runs").alias("run"))
+    by_pairs = near.select("doc_id", "text", pairs.alias("pairs"))
+    copies = _full_copy(F.col("pairs"), licences, similarity) if licences else F.lit(None).cast("struct<similarity:double,license:string>")
+    compared = by_pairs.withColumn("copy", copies)
+    none = F.struct(F.array().cast(RUNS).alias("runs"), F.size("pairs").alias("n"))
+    found = compared.select("doc_id", "text", "copy", F.when(F.col("copy").isNull(), matches(F.col("pairs"))).otherwise(none).alias("found"))
+    runs = found.select("doc_id", "text", "copy", "found.n", F.explode_outer("found.runs").alias("run")).where("copy is not null or run is not null")
     fills = F.contains("text", F.lit("\n")) & (F.col("run.first") == 0) & (F.col("run.last") == F.col("n") - 1)
-    return runs.select("doc_id", F.when(fills, -1).otherwise(_line_of(F.col("text"), F.col("run.first"))).alias("line"),
-                       "run.license", (-F.col("run.unlike")).alias("similarity"))
+    line = F.when(F.col("copy").isNotNull() | fills, -1).otherwise(_line_of(F.col("text"), F.col("run.first")))
+    return runs.select("doc_id", line.alias("line"), F.coalesce("copy.license", "run.license").alias("license"),
+                       F.coalesce("copy.similarity", -F.col("run.unlike")).alias("similarity"))

@@ -311,6 +311,30 @@ def test_license_notices_wrapped_inside_longer_texts(spark):
     assert len(got) == 6 and all(r.similarity == 1 for r in got)
 
 
+def test_license_notices_of_full_texts(spark):
+    def pairs(text):
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        return set(zip(words, words[1:]))
+
+    texts = licenses.full_texts()
+    # Without their opening, wrapped anew, with some words lost, or half of the text only.
+    changed = {f"{name} {how}": text for name, full in texts.items() for how, text in {
+        "whole": full, "no opening": full[900:], "wrapped": "\n".join(textwrap.wrap(full, 50)),
+        "gaps": " ".join(w for k, w in enumerate(full.split()) if k % 29), "half": full[len(full) // 2:]}.items()}
+    rows = [(k, text, name) for k, (name, text) in enumerate(changed.items())]
+    got = licenses.license_notices(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, license string")).collect()
+    copies = Counter((r.doc_id, r.license, round(r.similarity, 9)) for r in got if r.doc_id % 5 < 4)
+    want = Counter()
+    for k, text, name in [*rows, rows[0]]:
+        own = pairs(text)
+        similarity, best = max((2 * len(own & pairs(t)) / (len(own) + len(pairs(t))), x) for x, t in texts.items())
+        if k % 5 < 4:
+            assert similarity >= 0.8 and best == name.split(" ")[0]
+            want[k, best, round(similarity, 9)] += 1
+    assert copies == want and len(texts) == 7
+    assert all(r.line == -1 for r in got if r.doc_id % 5 < 4) and all(r.line >= 0 for r in got if r.doc_id % 5 == 4)
+
+
 def test_resampling_prefers_the_target(spark, docs, no_docs):
     rows = [(k, " ".join(DICE.choices(WORDS[:150] if k % 2 else WORDS[150:], k=40))) for k in range(300)]
     target = spark.createDataFrame([(k,) for k in range(1, 100, 2)], "doc_id long")
