@@ -4,19 +4,29 @@ The model is that of ``rocchio`` with tags as its classes.  A question counts in
 once in N and df.  There can be very many tags, so centroids are rows (word, tag, weight), and a question is compared only
 with tags that share a word with it.  To all others its distance is ``sqrt(|c|^2 + |q|^2)``, so of these only the
 few with the shortest centroids can be near.
+
+Questions and tags that share a word are far more than either, so their products are never shuffled: the centroids go to
+the questions, in as many parts as their size needs, and of each part only a question's nearest tags are kept.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsift.operators.features import idf, term_frequency
-from tagsift.operators.joins import checkpointed, checkpointed_by
+from tagsift.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, checkpointed_by
 
 # Distances that are equal when rounded to so many decimals are ties.
 DECIMALS = 6
 
+# Rows of centroids that are sent to all tasks at once.
+PART_ROWS = BROADCAST_MAX_ROWS
+
+SHARED = "array<struct<tag:string,norm_sq:double,dot:double>>"
+
 
 def _own_tags(tags: Column) -> Column:
     """The distinct tags of a question; null is none."""
@@ -31,7 +41,19 @@ def _shortest(lengths: DataFrame, n: int, longest_question: float) -> Column:
         margin = 4 * 10.0 ** -DECIMALS * (1 + (last + longest_question) ** 0.5)
         rows = lengths.where(F.col("norm_sq") <= last + margin).collect()
     entries = [F.struct(F.lit(r["tag"]).alias("tag"), F.lit(r["norm_sq"]).alias("norm_sq"), F.lit(0.0).alias("dot")) for r in rows]
-    return F.array(*entries).cast("array<struct<tag:string,norm_sq:double,dot:double>>")
+    return F.array(*entries).cast(SHARED)
+
+
+def _place(c: Column) -> Column:
+    """What tags are ranked by, smallest first; takes the question's ``length_sq`` from the row."""
+    distance = F.sqrt(F.greatest(F.lit(0.0), c["norm_sq"] + F.col("length_sq") - 2 * c["dot"]))
+    return F.struct(F.round(distance, DECIMALS).alias("rounded"), c["tag"].alias("tag"), distance.alias("distance"), c.alias("c"))
+
+
+def _nearest(tags: Column, k: int) -> Column:
+    """The ``k`` nearest of ``tags`` that aren't among the question's ``own``."""
+    others = F.filter(tags, lambda c: ~F.array_contains(F.col("own"), c["tag"]))
+    return F.slice(F.array_sort(F.transform(others, _place)), 1, k)
 
 
 def nearest_tags(q: DataFrame, k: int = 5, min_df: int = 2) -> DataFrame:
@@ -46,31 +68,40 @@ def nearest_tags(q: DataFrame, k: int = 5, min_df: int = 2) -> DataFrame:
 
     tf = term_frequency(q.select("question_id", "stems", _own_tags(F.col("tags")).alias("own")), carry=["own"])
     df = tf.where(F.size("own") > 0).groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") >= min_df)
-    words = checkpointed(df.select("word", idf(seen["n"], F.col("df")).alias("idf")))
+    words = broadcast_if_small(checkpointed(df.select("word", idf(seen["n"], F.col("df")).alias("idf"))))
     terms = checkpointed_by(tf.join(words, "word").select("question_id", "own", "word", (F.col("tf") * F.col("idf")).alias("weight")),
                             "question_id")
 
     sums = terms.select("word", "weight", F.explode("own").alias("tag")).groupBy("tag", "word").agg(F.sum("weight").alias("total"))
-    centroids = checkpointed(sums.join(sizes, "tag").select("tag", "word", (F.col("total") / F.col("questions")).alias("part")))
+    centroids = checkpointed(sums.join(broadcast_if_small(sizes), "tag").select(
+        "tag", "word", (F.col("total") / F.col("questions")).alias("part")))
     norms = centroids.groupBy("tag").agg(F.sum(F.col("part") ** 2).alias("norm_sq"))
     lengths = checkpointed(sizes.join(norms, "tag", "left").select("tag", F.coalesce("norm_sq", F.lit(0.0)).alias("norm_sq")))
     norm_of = terms.groupBy("question_id").agg(F.sum(F.col("weight") ** 2).alias("length_sq"))
     shortest = _shortest(lengths, k + (seen["most"] or 0), norm_of.agg(F.max("length_sq")).first()[0] or 0.0)
-
-    dots = terms.join(centroids, "word").groupBy("question_id", "tag").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
-    shared = dots.join(lengths, "tag").groupBy("question_id").agg(F.collect_list(F.struct("tag", "norm_sq", "dot")).alias("shared"))
-    near = questions.join(norm_of, "question_id", "left").join(shared, "question_id", "left").select(
-        "question_id", "own", F.coalesce("length_sq", F.lit(0.0)).alias("length_sq"),
-        F.coalesce("shared", F.array().cast("array<struct<tag:string,norm_sq:double,dot:double>>")).alias("shared"), shortest.alias("shortest"))
-    met = F.transform("shared", lambda c: c["tag"])
-    others = F.filter("shortest", lambda c: ~F.array_contains(F.col("met"), c["tag"]))
-    rest = near.withColumn("met", met).select("question_id", "length_sq", F.filter(
-        F.concat(F.col("shared"), others), lambda c: ~F.array_contains(F.col("own"), c["tag"])).alias("tags"))
-
-    def ranked(c: Column) -> Column:
-        distance = F.sqrt(F.greatest(F.lit(0.0), c["norm_sq"] + F.col("length_sq") - 2 * c["dot"]))
-        return F.struct(F.round(distance, DECIMALS).alias("rounded"), c["tag"].alias("tag"), distance.alias("distance"))
-
-    best = F.slice(F.array_sort(F.transform("tags", ranked)), 1, k)
-    return rest.select("question_id", F.posexplode(best).alias("place", "near")).select(
-        "question_id", (F.col("place") + 1).alias("rank"), "near.tag", "near.distance")
+    sized = questions.join(norm_of, "question_id", "left").withColumn("length_sq", F.coalesce("length_sq", F.lit(0.0)))
+
+    parts = max(1, -(-centroids.count() // PART_ROWS))
+
+    def shared(part: int) -> DataFrame:
+        """The nearest tags of one part of all tags, for the questions that share a word with them."""
+        chosen = F.pmod(F.hash("tag"), F.lit(parts)) == part
+        side = centroids.where(chosen).groupBy("word").agg(F.collect_list(F.struct("tag", "part")).alias("c"))
+        products = terms.join(F.broadcast(side), "word").select("question_id", "weight", F.inline("c"))
+        dots = products.groupBy("question_id", "tag").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
+        met = dots.join(F.broadcast(lengths.where(chosen)), "tag").groupBy("question_id").agg(
+            F.collect_list(F.struct("tag", "norm_sq", "dot")).alias("shared"))
+        near = sized.join(met, "question_id").select("question_id", _nearest(F.col("shared"), k).alias("near"))
+        return near.select("question_id", F.transform("near", lambda n: n["c"]).alias("shared"))
+
+    found = reduce(DataFrame.unionByName, map(shared, range(parts)))
+    if parts > 1:
+        found = found.groupBy("question_id").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+    near = sized.join(found, "question_id", "left").select(
+        "question_id", "own", "length_sq", F.coalesce("shared", F.array().cast(SHARED)).alias("shared"), shortest.alias("shortest"))
+    # Sharing words only brings a tag nearer.  So one that was left out above for k nearer ones stays behind them here.
+    listed = near.withColumn("listed", F.transform("shared", lambda c: c["tag"]))
+    rest = F.filter("shortest", lambda c: ~F.array_contains(F.col("listed"), c["tag"]))
+    best = listed.select("question_id", "own", "length_sq", F.concat("shared", rest).alias("tags")).select(
+        "question_id", F.posexplode(_nearest(F.col("tags"), k)).alias("place", "near"))
+    return best.select("question_id", (F.col("place") + 1).alias("rank"), "near.tag", "near.distance")

@@ -54,6 +54,21 @@ def test_nearest_tags(spark, rows):
     assert len(got) == len({(r.question_id, r["rank"]) for r in got})
 
 
+def test_products_of_questions_and_tags_are_not_shuffled(spark, monkeypatch):
+    rows = spark.createDataFrame(QUESTIONS, "question_id bigint, stems array<string>, tags array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = nearest_tags(rows)._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr("tagsift.operators.tagging.PART_ROWS", 100)
+        got = nearest_tags(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [word" not in plan and "hashpartitioning(question_id#" in plan
+    assert not any("hashpartitioning(question_id" in line and "tag#" in line for line in plan.splitlines())
+    assert {(r.question_id, r["rank"]): (r.tag, r.distance) for r in got} == plain_suggestions(QUESTIONS)
+
+
 def test_deleted_questions_leave_the_store(spark, tmp_path):
     # Made-up pages: an empty response means that the question asked for is gone.
     item = lambda q: json.dumps({"items": [{"question_id": q}]})
