@@ -15,12 +15,11 @@ the corpus and n that of the class.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +32,10 @@ from tagsift.operators.store import QuestionStore, stop_words_set
 from tagsift.streaming.feed import first_polls, read_polls, run_batches
 from tagsift.streaming.lookup import rows_of
 
-# Polls that one task goes through in order; a poll holds as many questions as the feed gives at once.
-POLLS_PER_STEP = 128
+# Polls, and about how many new questions of theirs, that one task goes through in order.  Every step costs several
+# Spark jobs, whatever it holds, so it is as large as a task's memory easily allows.
+POLLS_PER_STEP = 20_000
+QUESTIONS_PER_STEP = 40_000
 
 MIN_DF = 2
 
@@ -51,79 +52,106 @@ CLASSES = ["batch", "label", "questions", "sums"]
 class GrowingModel:
     """The part of the model that some questions need; grows as they are added.
 
-    ``words`` maps a word to its (questions, occurrences) by label, ``classes`` a label to its
-    questions and the three running sums.
+    ``docs`` and ``occurrences`` have a row per word and a column per label, ``sizes`` the questions of each label and
+    ``sums`` its three running sums.
     """
 
-    def __init__(self, words: dict[str, dict[int, list[int]]], classes: dict[int, tuple[int, list[float]]]):
-        self.words = words
-        self.classes = {label: [n, *sums] for label, (n, sums) in classes.items()}
-
-    def _df(self, word: str) -> int:
-        return sum(docs for docs, _ in self.words.get(word, {}).values())
-
-    def distances(self, counts: Counter) -> dict[int, float]:
-        """Distance from a question's word counts to each centroid."""
-        total = sum(c[0] for c in self.classes.values())
-        own = {w: tf * math.log(total / self._df(w)) for w, tf in counts.items() if self._df(w) >= MIN_DF}
-        length = sum(v * v for v in own.values())
-        found = {}
-        for label, (n, s0, s1, s2) in self.classes.items():
-            log = math.log(total)
-            centroid = (log * log * s0 - 2 * log * s1 + s2) / n ** 2
-            dot = sum(v * self.words[w][label][1] * math.log(total / self._df(w)) for w, v in own.items()
-                      if label in self.words[w]) / n
-            found[label] = math.sqrt(max(0.0, centroid + length - 2 * dot))
-        return found
-
-    def _weigh(self, words: set[str], sign: int) -> None:
-        """Add the words to the running sums, or take them out."""
-        for word in words:
-            df = self._df(word)
-            if df >= MIN_DF:
-                for label, (_, occurrences) in self.words[word].items():
-                    square, log = sign * occurrences ** 2, math.log(df)
-                    for k in range(3):
-                        self.classes[label][k + 1] += square * log ** k
-
-    def add(self, questions: list[tuple[Counter, int]]) -> set[tuple[str, int]]:
-        """Add labelled questions; gives the (word, label) pairs that they change."""
-        words = {w for counts, _ in questions for w in counts}
-        self._weigh(words, -1)
-        changed = set()
-        for counts, label in questions:
-            self.classes.setdefault(label, [0, 0.0, 0.0, 0.0])[0] += 1
-            for word, tf in counts.items():
-                entry = self.words.setdefault(word, {}).setdefault(label, [0, 0])
-                entry[0] += 1
-                entry[1] += tf
-                changed.add((word, label))
-        self._weigh(words, 1)
-        return changed
-
-
-def _train(questions: pd.DataFrame, statistics: pd.DataFrame, classes: dict, numbers: dict[int, int]) -> Iterator[dict]:
+    def __init__(self, docs: np.ndarray, occurrences: np.ndarray, sizes: np.ndarray, sums: np.ndarray):
+        self.docs, self.occurrences, self.sizes, self.sums = docs, occurrences, sizes, sums
+
+    def distances(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Distance from a question, given by its distinct words and their counts, to each centroid."""
+        df = self.docs[words].sum(1)
+        words, counts, df = words[df >= MIN_DF], counts[df >= MIN_DF], df[df >= MIN_DF]
+        total = self.sizes.sum()
+        idf, log = np.log(total / df), np.log(total)
+        own = counts * idf
+        centroids = (log * log * self.sums[:, 0] - 2 * log * self.sums[:, 1] + self.sums[:, 2]) / self.sizes ** 2
+        dots = ((own * idf)[:, None] * self.occurrences[words]).sum(0) / self.sizes
+        return np.sqrt(np.maximum(0.0, centroids + (own * own).sum() - 2 * dots))
+
+    def _weight(self, words: np.ndarray) -> np.ndarray:
+        """What the words add to the running sums."""
+        df = self.docs[words].sum(1)
+        squares, log = self.occurrences[words[df >= MIN_DF]].astype(float) ** 2, np.log(df[df >= MIN_DF])[:, None]
+        return np.stack([squares.sum(0), (squares * log).sum(0), (squares * log * log).sum(0)], 1)
+
+    def add(self, questions: list[tuple[np.ndarray, np.ndarray, int]]) -> list[tuple[int, np.ndarray]]:
+        """Add questions (words, counts, column of the label); gives the words that change, by column."""
+        words = np.unique(np.concatenate([w for w, _, _ in questions]))
+        self.sums -= self._weight(words)
+        for own, counts, at in questions:
+            self.sizes[at] += 1
+            self.docs[own, at] += 1
+            self.occurrences[own, at] += counts
+        self.sums += self._weight(words)
+        return [(at, np.unique(np.concatenate([w for w, _, k in questions if k == at]))) for at in {k for _, _, k in questions}]
+
+
+def _word_counts(stems: pa.ListArray) -> tuple[pa.Array, list[np.ndarray], list[np.ndarray]]:
+    """All words of the questions, and for each question the places of its distinct words among them and their counts."""
+    rows, values = pc.list_parent_indices(stems), pc.list_flatten(stems)
+    terms = pc.and_(pc.is_valid(values), pc.invert(pc.is_in(values, pa.array(NOT_TERMS, values.type))))
+    coded = values.filter(terms).dictionary_encode()
+    n = max(1, len(coded.dictionary))
+    pairs, counts = np.unique(rows.filter(terms).to_numpy().astype(np.int64) * n + coded.indices.to_numpy(), return_counts=True)
+    bounds = np.searchsorted(pairs, np.arange(1, len(stems)) * n)
+    return coded.dictionary, np.split(pairs % n, bounds), np.split(counts, bounds)
+
+
+def _train(questions: pa.Table, statistics: pa.Table, classes: dict[int, tuple[int, list[float]]], numbers: dict[int, int]) -> pa.Table:
     """Go through the polls in order: label the questions of each, then learn from them."""
-    words: dict[str, dict[int, list[int]]] = {}
-    for word, label, docs, occurrences in statistics[["word", "label", "questions", "occurrences"]].itertuples(index=False):
-        words.setdefault(word, {})[int(label)] = [int(docs), int(occurrences)]
-    model = GrowingModel(words, classes)
-    for poll_id, rows in questions.groupby("first_poll_id", sort=True):
-        at = {"batch": numbers[poll_id], "poll_id": poll_id}
-        labelled = []
-        for question, stems in zip(rows["question_id"], rows["stems"]):
-            counts = Counter(w for w in stems if w is not None and w not in NOT_TERMS)
-            far = model.distances(counts)
+    questions = questions.sort_by("first_poll_id")
+    words, own, counts = _word_counts(questions["stems"].combine_chunks())
+    labels = sorted(classes)
+    docs, occurrences = (np.zeros((len(words), len(labels)), np.int64) for _ in range(2))
+    if len(statistics):
+        at = (pc.index_in(statistics["word"], words).to_numpy(), np.searchsorted(labels, statistics["label"].to_numpy()))
+        docs[at], occurrences[at] = statistics["questions"].to_numpy(), statistics["occurrences"].to_numpy()
+    model = GrowingModel(docs, occurrences, np.array([classes[k][0] for k in labels], np.int64),
+                         np.array([classes[k][1] for k in labels], float).reshape(-1, 3))
+    far = np.zeros((len(questions), len(labels)))
+    nearest = np.zeros(len(questions), np.int64)
+    changes = []
+    polls, starts = np.unique(questions["first_poll_id"].to_numpy(), return_index=True)
+    for poll, start, end in zip(polls.tolist(), starts, [*starts[1:], len(questions)]) if labels else ():
+        for i in range(start, end):
+            far[i] = model.distances(own[i], counts[i])
             # The nearest class; of equally near ones the higher label.
-            label = min(far, key=lambda k: (far[k], -k)) if far else None
-            yield {**at, "question_id": question, "distance_0": far.get(0), "distance_1": far.get(1), "prediction": label}
-            if label is not None:
-                labelled.append((counts, label))
-        for word, label in model.add(labelled):
-            docs, occurrences = model.words[word][label]
-            yield {**at, "word": word, "label": label, "questions": docs, "occurrences": occurrences}
-    for label, (n, *sums) in model.classes.items():
-        yield {"batch": max(numbers.values()), "label": label, "questions": n, "sums": sums}
+            nearest[i] = len(labels) - 1 - far[i][::-1].argmin()
+        for k, changed in model.add([(own[i], counts[i], nearest[i]) for i in range(start, end)]):
+            changes.append((poll, labels[k], changed, model.docs[changed, k], model.occurrences[changed, k]))
+
+    def each(values: list, kind: pa.DataType) -> pa.Array:
+        """One value per changed word, from one per poll and label."""
+        return pa.array(np.repeat(np.array(values, np.int64), [len(c[2]) for c in changes]), kind)
+
+    def joined(column: int) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int64), *(c[column] for c in changes)])
+
+    at = questions["first_poll_id"]
+    distance = {f"distance_{k}": pa.array(far[:, labels.index(k)]) if k in labels else pa.nulls(len(questions), pa.float64()) for k in (0, 1)}
+    parts = [
+        {"batch": pa.array([numbers[p] for p in at.to_pylist()], pa.int64()), "poll_id": at, "question_id": questions["question_id"], **distance,
+         "prediction": pa.array(np.array(labels)[nearest], pa.int32()) if labels else pa.nulls(len(questions), pa.int32())},
+        {"batch": each([numbers[c[0]] for c in changes], pa.int64()), "poll_id": each([c[0] for c in changes], pa.int64()),
+         "word": words.take(pa.array(joined(2))), "label": each([c[1] for c in changes], pa.int32()),
+         "questions": pa.array(joined(3)), "occurrences": pa.array(joined(4))},
+        {"batch": pa.array([max(numbers.values())] * len(labels), pa.int64()), "label": pa.array(labels, pa.int32()),
+         "questions": pa.array(model.sizes), "sums": pa.array(model.sums.tolist(), pa.list_(pa.float64()))}]
+    return pa.concat_tables(map(pa.table, parts), promote_options="default").select([field.split()[0] for field in STEP_ROWS.split(",")])
+
+
+def _steps(order: list[int], questions: dict[int, int]) -> list[list[int]]:
+    """Cut the polls, each with so many new questions, into steps of bounded size."""
+    steps, held = [], 0
+    for poll in order:
+        held += questions.get(poll, 0)
+        if not steps or len(steps[-1]) >= POLLS_PER_STEP or held > QUESTIONS_PER_STEP:
+            steps.append([])
+            held = questions.get(poll, 0)
+        steps[-1].append(poll)
+    return steps
 
 
 def _running_sums(statistics: DataFrame) -> DataFrame:
@@ -179,14 +207,13 @@ class SelfTrainingStream:
         newest = self.store.read("statistics").join(words, "word", "left_semi").groupBy("word", "label").agg(
             F.max_by(F.struct("questions", "occurrences"), "batch").alias("s")).select("word", "label", "s.*")
         classes = self._classes()
-        columns = [field.split()[0] for field in STEP_ROWS.split(",")]
 
-        def train(questions: pd.DataFrame, statistics: pd.DataFrame) -> pd.DataFrame:
-            found = ([row.get(c) for c in columns] for row in _train(questions, statistics, classes, numbers))
-            return pd.DataFrame(list(found), columns=columns, dtype=object)
+        def train(questions: pa.Table, statistics: pa.Table) -> pa.Table:
+            return _train(questions, statistics, classes, numbers)
 
         one = F.lit(0)
-        done = checkpointed(rows.groupBy(one.alias("k")).cogroup(newest.groupBy(one.alias("k"))).applyInPandas(train, STEP_ROWS))
+        known = rows.select("question_id", "first_poll_id", "stems")
+        done = checkpointed(known.groupBy(one.alias("k")).cogroup(newest.groupBy(one.alias("k"))).applyInArrow(train, STEP_ROWS))
         labelled = done.where("question_id is not null").select(*PREDICTIONS)
         saved = checkpointed(rows.join(labelled, "question_id").select(
             F.col("question_id").alias("id"), F.col("stems").alias("body"), "tags", F.col("prediction").alias("label")))
@@ -211,10 +238,11 @@ class SelfTrainingStream:
         curated = rows_of(self.labelled.select("question_id"), named)
         fresh = named.join(stored.unionByName(curated), "question_id", "left_anti")
         rows = checkpointed(fresh.join(rows_of(self.corpus, named).select("question_id", "stems", "tags"), "question_id"))
-        for k in range(0, len(order), POLLS_PER_STEP):
-            some = order[k:k + POLLS_PER_STEP]
+        found = {r["first_poll_id"]: r["count"] for r in rows.groupBy("first_poll_id").count().collect()}
+        for some in _steps(order, found):
             self.step(rows.where(F.col("first_poll_id").between(some[0], some[-1])),
-                      {poll: last + k + i for i, poll in enumerate(some, 1)})
+                      {poll: last + i for i, poll in enumerate(some, 1)})
+            last += len(some)
 
     def start(self, polls_path: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger) -> StreamingQuery:
         self.bootstrap()
