@@ -16,7 +16,7 @@ from tagsift.plans.inputs import inputs
 from tagsift.session import new_run_folder
 from tagsift.sources.pages import all_tags
 from tagsift.sources.pages import feed_question_ids as feed_ids
-from tagsift.sources.pages import validate_pages
+from tagsift.sources.pages import question_items, validate_pages
 
 ITEM_KEYS = ["page_id", "position"]
 
@@ -129,7 +129,8 @@ def remove_stop_words_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """As remove_stop_words, but a tag stops words only from its first fetch on."""
     src = inputs(spark, folder)
     items = src.items()
-    tagged = items.select(F.explode("tags").alias("tag"), F.col("fetched_at").alias("at")) \
+    # A minimum does not change with repeated pages.
+    tagged = question_items(src.pages, dedupe=False).select(F.explode("tags").alias("tag"), F.col("fetched_at").alias("at")) \
         .where(F.col("tag").isNotNull()).groupBy("tag").agg(F.min("at").alias("at"))
     stop = ordered_stop_set(spark, src.stop_list, tagged)
     toks = items.select(*ITEM_KEYS, "fetched_at", text.clean_tokens("title", "body").alias("tokens"))
@@ -145,7 +146,10 @@ def flag_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct token kept after stop-word removal, with its Porter stem."""
-    kept = remove_stop_words(spark, folder)
+    src = inputs(spark, folder)
+    # Distinct tokens do not change with repeated pages.
+    toks = question_items(src.pages, dedupe=False).select(*ITEM_KEYS, text.clean_tokens("title", "body").alias("tokens"))
+    kept = drop_stop_words(toks, src.stop(), ITEM_KEYS)
     distinct = kept.select(F.explode("tokens").alias("token")).distinct()
     return with_porter_stem(distinct, "token", "stem")
 

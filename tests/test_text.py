@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagsift.functions import text
+from tagsift.operators.stopwords import remove_stop_words
 from tests import brute_force as bf
 
 # (body, default tokens, literal tokens); the title is empty.
@@ -53,3 +54,19 @@ def test_normalize_collapses_and_trims(spark):
 def test_null_text_counts_as_empty(spark, title, body):
     df = spark.createDataFrame([(title, body)], "title string, body string")
     assert df.select(text.clean_tokens("title", "body")).first()[0] == bf.clean_tokens(title, body)
+
+
+def test_stop_words_leave_without_taking_arrays_apart(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 5, ["a", "map", "b", "map", None]), (2, 1, ["map", "a", "b"]), (3, 9, []), (4, 9, None), (5, None, ["map", "a"])],
+                                 "k int, at long, tokens array<string>").withColumn("at", F.timestamp_seconds("at"))
+    stop = spark.createDataFrame([("a", None), ("map", 5)], "stopword string, since long").withColumn("since", F.timestamp_seconds("since"))
+    want = {None: [(1, ["b"]), (2, ["b"]), (3, []), (4, []), (5, [])], "at": [(1, ["b"]), (2, ["map", "b"]), (3, []), (4, []), (5, ["map"])]}
+    for order_col, expected in want.items():
+        few = remove_stop_words(rows, stop, ["k"], order_col=order_col)
+        plan = few._jdf.queryExecution().executedPlan().toString()
+        assert "Generate" not in plan and "Exchange" not in plan
+        with monkeypatch.context() as m:
+            m.setattr("tagsift.operators.stopwords.LISTED_WORDS", 1)
+            many = remove_stop_words(rows, stop, ["k"], order_col=order_col)
+        for got in (few, many):
+            assert sorted((r.k, r.tokens) for r in got.collect()) == expected
