@@ -17,7 +17,7 @@ from tagsift.session import new_run_folder
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus, computed once and stored bucketed by question_id, for jobs that read it several times."""
-    return checkpointed_by(inputs(spark, folder).corpus(), "question_id")
+    return inputs(spark, folder).stored_corpus()
 
 
 def _n(q: DataFrame) -> int:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagsift.functions import text
+from tagsift.functions.porter import with_porter_stem
+from tagsift.operators.corpus import stem_kept_tokens
 from tagsift.operators.stopwords import remove_stop_words
 from tests import brute_force as bf
 
@@ -70,3 +72,20 @@ def test_stop_words_leave_without_taking_arrays_apart(spark, monkeypatch):
             many = remove_stop_words(rows, stop, ["k"], order_col=order_col)
         for got in (few, many):
             assert sorted((r.k, r.tokens) for r in got.collect()) == expected
+
+
+def test_each_distinct_token_is_stemmed_once(spark, monkeypatch):
+    stemmed = []
+
+    def counted(df, token, stem):
+        stemmed.extend(r[token] for r in df.collect())
+        return with_porter_stem(df, token, stem)
+
+    monkeypatch.setattr("tagsift.operators.corpus.with_porter_stem", counted)
+    items = spark.createDataFrame([(1, "the lists", "sorting the lists"), (2, "lists", "sorting"), (3, "the", None)], "k int, title string, body string")
+    stop = spark.createDataFrame([("the",)], "stopword string")
+    for store in (True, False):
+        stemmed.clear()
+        got = stem_kept_tokens(items, stop, ["k"], store_tokens=store)
+        assert {r["k"]: r["stems"] for r in got.collect()} == {1: ["list", "sort", "list"], 2: ["list", "sort"], 3: []}
+        assert sorted(stemmed) == ["lists", "sorting"]
