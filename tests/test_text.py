@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tagsift.functions import text
 from tagsift.functions.porter import with_porter_stem
 from tagsift.operators.corpus import stem_kept_tokens
-from tagsift.operators.stopwords import remove_stop_words
+from tagsift.operators.stopwords import default_stop_words, remove_stop_words
+from tagsift.operators.store import QuestionStore
 from tests import brute_force as bf
 
 # (body, default tokens, literal tokens); the title is empty.
@@ -89,3 +90,10 @@ def test_each_distinct_token_is_stemmed_once(spark, monkeypatch):
         got = stem_kept_tokens(items, stop, ["k"], store_tokens=store)
         assert {r["k"]: r["stems"] for r in got.collect()} == {1: ["list", "sort", "list"], 2: ["list", "sort"], 3: []}
         assert sorted(stemmed) == ["lists", "sorting"]
+
+
+def test_default_stop_words_and_empty_tables_start_no_python(spark, tmp_path):
+    empty = QuestionStore(spark, str(tmp_path / "none")).read("stop_words")
+    for df in (default_stop_words(spark), empty):
+        assert "ExistingRDD" not in df._jdf.queryExecution().executedPlan().toString()
+    assert empty.count() == 0 and default_stop_words(spark).where("stopword = 'the'").count() == 1
