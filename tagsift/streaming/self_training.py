@@ -59,16 +59,17 @@ class GrowingModel:
     def __init__(self, docs: np.ndarray, occurrences: np.ndarray, sizes: np.ndarray, sums: np.ndarray):
         self.docs, self.occurrences, self.sizes, self.sums = docs, occurrences, sizes, sums
 
-    def distances(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Distance from a question, given by its distinct words and their counts, to each centroid."""
+    def distances(self, words: np.ndarray, counts: np.ndarray, of: np.ndarray, questions: int) -> np.ndarray:
+        """Distance from each question to each centroid; question ``of[i]`` has ``words[i]`` so many times."""
         df = self.docs[words].sum(1)
-        words, counts, df = words[df >= MIN_DF], counts[df >= MIN_DF], df[df >= MIN_DF]
+        known = df >= MIN_DF
+        words, counts, of, df = words[known], counts[known], of[known], df[known]
         total = self.sizes.sum()
         idf, log = np.log(total / df), np.log(total)
         own = counts * idf
         centroids = (log * log * self.sums[:, 0] - 2 * log * self.sums[:, 1] + self.sums[:, 2]) / self.sizes ** 2
-        dots = ((own * idf)[:, None] * self.occurrences[words]).sum(0) / self.sizes
-        return np.sqrt(np.maximum(0.0, centroids + (own * own).sum() - 2 * dots))
+        dots = np.stack([np.bincount(of, own * idf * seen, questions) for seen in self.occurrences[words].T], 1) / self.sizes
+        return np.sqrt(np.maximum(0.0, centroids + np.bincount(of, own * own, questions)[:, None] - 2 * dots))
 
     def _weight(self, words: np.ndarray) -> np.ndarray:
         """What the words add to the running sums."""
@@ -76,33 +77,31 @@ class GrowingModel:
         squares, log = self.occurrences[words[df >= MIN_DF]].astype(float) ** 2, np.log(df[df >= MIN_DF])[:, None]
         return np.stack([squares.sum(0), (squares * log).sum(0), (squares * log * log).sum(0)], 1)
 
-    def add(self, questions: list[tuple[np.ndarray, np.ndarray, int]]) -> list[tuple[int, np.ndarray]]:
-        """Add questions (words, counts, column of the label); gives the words that change, by column."""
-        words = np.unique(np.concatenate([w for w, _, _ in questions]))
+    def add(self, own: np.ndarray, counts: np.ndarray, of: np.ndarray, labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """Add questions, given as for ``distances`` with the column of each one's label; gives the words that change, by column."""
+        words, at = np.unique(own), labels[of]
         self.sums -= self._weight(words)
-        for own, counts, at in questions:
-            self.sizes[at] += 1
-            self.docs[own, at] += 1
-            self.occurrences[own, at] += counts
+        np.add.at(self.sizes, labels, 1)
+        np.add.at(self.docs, (own, at), 1)
+        np.add.at(self.occurrences, (own, at), counts)
         self.sums += self._weight(words)
-        return [(at, np.unique(np.concatenate([w for w, _, k in questions if k == at]))) for at in {k for _, _, k in questions}]
+        return [(k, np.unique(own[at == k])) for k in np.unique(labels).tolist()]
 
 
-def _word_counts(stems: pa.ListArray) -> tuple[pa.Array, list[np.ndarray], list[np.ndarray]]:
-    """All words of the questions, and for each question the places of its distinct words among them and their counts."""
+def _word_counts(stems: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the questions, and for each question's distinct words, in order: the question, the word's place and its count."""
     rows, values = pc.list_parent_indices(stems), pc.list_flatten(stems)
     terms = pc.and_(pc.is_valid(values), pc.invert(pc.is_in(values, pa.array(NOT_TERMS, values.type))))
     coded = values.filter(terms).dictionary_encode()
     n = max(1, len(coded.dictionary))
     pairs, counts = np.unique(rows.filter(terms).to_numpy().astype(np.int64) * n + coded.indices.to_numpy(), return_counts=True)
-    bounds = np.searchsorted(pairs, np.arange(1, len(stems)) * n)
-    return coded.dictionary, np.split(pairs % n, bounds), np.split(counts, bounds)
+    return coded.dictionary, pairs // n, pairs % n, counts
 
 
 def _train(questions: pa.Table, statistics: pa.Table, classes: dict[int, tuple[int, list[float]]], numbers: dict[int, int]) -> pa.Table:
     """Go through the polls in order: label the questions of each, then learn from them."""
     questions = questions.sort_by("first_poll_id")
-    words, own, counts = _word_counts(questions["stems"].combine_chunks())
+    words, of, own, counts = _word_counts(questions["stems"].combine_chunks())
     labels = sorted(classes)
     docs, occurrences = (np.zeros((len(words), len(labels)), np.int64) for _ in range(2))
     if len(statistics):
@@ -114,12 +113,13 @@ def _train(questions: pa.Table, statistics: pa.Table, classes: dict[int, tuple[i
     nearest = np.zeros(len(questions), np.int64)
     changes = []
     polls, starts = np.unique(questions["first_poll_id"].to_numpy(), return_index=True)
-    for poll, start, end in zip(polls.tolist(), starts, [*starts[1:], len(questions)]) if labels else ():
-        for i in range(start, end):
-            far[i] = model.distances(own[i], counts[i])
-            # The nearest class; of equally near ones the higher label.
-            nearest[i] = len(labels) - 1 - far[i][::-1].argmin()
-        for k, changed in model.add([(own[i], counts[i], nearest[i]) for i in range(start, end)]):
+    ends = [*starts[1:], len(questions)]
+    for poll, start, end, low, high in zip(polls.tolist(), starts, ends, *np.searchsorted(of, [starts, ends])) if labels else ():
+        part = own[low:high], counts[low:high], of[low:high] - start
+        far[start:end] = model.distances(*part, end - start)
+        # The nearest class; of equally near ones the higher label.
+        nearest[start:end] = len(labels) - 1 - far[start:end, ::-1].argmin(1)
+        for k, changed in model.add(*part, nearest[start:end]):
             changes.append((poll, labels[k], changed, model.docs[changed, k], model.occurrences[changed, k]))
 
     def each(values: list, kind: pa.DataType) -> pa.Array:
