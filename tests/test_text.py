@@ -8,6 +8,7 @@ from tagsift.functions.porter import with_porter_stem
 from tagsift.operators.corpus import stem_kept_tokens
 from tagsift.operators.stopwords import default_stop_words, remove_stop_words
 from tagsift.operators.store import QuestionStore
+from tagsift.sources.pages import distinct_table_pages
 from tests import brute_force as bf
 
 # (body, default tokens, literal tokens); the title is empty.
@@ -92,6 +93,15 @@ def test_each_distinct_token_is_stemmed_once(spark, monkeypatch):
         assert sorted(stemmed) == ["lists", "sorting"]
 
 
+def test_repeated_pages_are_dropped_by_their_keys(spark, monkeypatch):
+    # Made-up landing ids: page 2 came three times.
+    pages = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (2, "b")], "page_id long, payload string")
+    whole = []
+    monkeypatch.setattr("tagsift.sources.pages.distinct_pages", lambda df, key: whole.append(df.count()) or df.dropDuplicates([key]))
+    assert sorted(map(tuple, distinct_table_pages(pages).collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    assert whole == [3]  # only the copies are compared as whole rows
+
+
 def test_default_stop_words_and_empty_tables_start_no_python(spark, tmp_path):
     empty = QuestionStore(spark, str(tmp_path / "none")).read("stop_words")
     for df in (default_stop_words(spark), empty):
