@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators.corpus import labelled, stem_kept_tokens
 from tagsift.operators.joins import checkpointed, checkpointed_by
-from tagsift.operators.rocchio import fit
+from tagsift.operators.rocchio import fit, fit_statistics, term_statistics
 from tagsift.operators.versions import latest_versions, versions_as_of
 from tagsift.plans.inputs import inputs
 from tagsift.plans.model_jobs import corpus
@@ -42,16 +43,22 @@ def fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled questions that a model trained without them labels otherwise.
 
-    Questions form five folds by id, and each fold is scored by a model of the other four.
+    Questions form five folds by id, and each fold is scored by a model of the other four, which adds up their word
+    statistics, so the words of the corpus are counted once.
     ``requests_for_prediction`` tells how many requests had asked for the predicted label.
     """
-    rows = labelled(corpus(spark, folder))
-    fold = F.pmod(F.col("question_id"), F.lit(FOLDS))
+    fold = F.pmod(F.col("question_id"), F.lit(FOLDS)).cast("int")
+    rows = labelled(corpus(spark, folder)).withColumn("fold", fold)
+    counted = checkpointed(term_statistics(rows, by=["fold"]))
+    sizes = rows.groupBy("fold", "label").count().collect()  # at most one row per fold and label
     scored = []
     for k in range(FOLDS):
-        model = fit(rows.where(fold != k))
+        others = Counter()
+        for r in sizes:
+            others[r["label"]] += r["count"] if r["fold"] != k else 0
+        model = fit_statistics(counted.where(F.col("fold") != k), sorted((+others).items()), materialize=True)
         if model.classes:
-            scored.append(model.classify(rows.where(fold == k)))
+            scored.append(model.classify(rows.where(F.col("fold") == k)))
     if not scored:  # no labelled question, or all in one fold
         scored = [fit(rows).classify(rows.limit(0))]
     wrong = (reduce(DataFrame.unionByName, scored).join(rows.select("question_id", "label"), "question_id")

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tagsift.operators.features import term_frequency
 from tagsift.operators.stopwords import default_stop_words
 from tagsift.plans import curation_jobs
 from tests import brute_force as bf
@@ -78,6 +79,18 @@ def test_suspect_labels(spark, case):
     assert {(r.question_id, r.label, r.prediction, r.requests_for_prediction) for r in got} == want
 
 
+def test_suspect_labels_counts_the_training_words_once(spark, data_dir, monkeypatch):
+    trained = []
+
+    def counted(*args, carry=None, **options):
+        trained.extend([carry] if carry else [])
+        return term_frequency(*args, carry=carry, **options)
+
+    monkeypatch.setattr("tagsift.operators.rocchio.term_frequency", counted)
+    curation_jobs.suspect_labels(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(trained) == 1
+
+
 def test_backtest_by_month(spark, case):
     folder, tables, words = case
     pages, requests = tables["question_pages"], tables["label_requests"]
