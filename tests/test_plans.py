@@ -12,6 +12,7 @@ from tagsift.operators.joins import checkpointed_by
 from tagsift.operators.rocchio import fit
 from tagsift.plans import text_jobs
 from tagsift.plans.inputs import inputs
+from tagsift.sources.pages import all_tags, feed_question_ids, question_items
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 
@@ -55,3 +56,23 @@ def test_label_scan_prunes_and_pushes(spark, folder):
     plan = _plan(text_jobs.current_labels(spark, folder))
     assert "PushedFilters: [In(label, [0,1])]" in plan
     assert "curator" not in plan.split("ReadSchema:")[-1]
+
+
+def test_each_line_is_parsed_once(spark):
+    pages = spark.range(3).selectExpr("id AS page_id", "id AS requested_id", "current_timestamp() AS fetched_at", "string(rand()) AS payload")
+    polls = pages.selectExpr("page_id AS poll_id", "fetched_at AS polled_at", "payload")
+    for df in (question_items(pages, dedupe=False), all_tags(pages), feed_question_ids(polls, dedupe=False)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_scoring_deals_out_no_single_words_by_label(spark, folder):
+    """One sum per class and question, instead of a row for each word and class."""
+    q = inputs(spark, folder).corpus()
+    plan = _plan(fit(labelled(q)).classify(unlabelled(q).repartition(4)))
+    assert not [s for s in _shuffles(plan) if "label" in s]
+
+
+def test_training_corpus_is_the_labelled_part_of_the_corpus(spark, folder):
+    src = inputs(spark, folder)
+    rows = {(r["question_id"], tuple(r["stems"]), r["label"]) for r in src.training_corpus(src.stop()).collect()}
+    assert rows and rows == {(r["question_id"], tuple(r["stems"]), r["label"]) for r in labelled(src.corpus()).collect()}
