@@ -12,7 +12,7 @@ from tagsift.operators.joins import checkpointed_by
 from tagsift.operators.rocchio import fit
 from tagsift.plans import text_jobs
 from tagsift.plans.inputs import inputs
-from tagsift.sources.pages import all_tags, feed_question_ids, question_items
+from tagsift.sources.pages import all_tags, feed_question_ids, question_items, spread
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 
@@ -65,6 +65,12 @@ def test_each_line_is_parsed_once(spark):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
 
+def test_a_table_in_nearly_enough_partitions_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    most = spark.range(0, 100, 1, max(1, cores - 1))
+    assert _shuffles(_plan(spread(most))) == []
+
+
 def test_scoring_deals_out_no_single_words_by_label(spark, folder):
     """One sum per class and question, instead of a row for each word and class."""
     q = inputs(spark, folder).corpus()
