@@ -30,7 +30,7 @@ from tagsift.operators.joins import checkpointed
 from tagsift.operators.rocchio import term_statistics
 from tagsift.operators.store import QuestionStore, stop_words_set
 from tagsift.streaming.feed import first_polls, read_polls, run_batches
-from tagsift.streaming.lookup import rows_of
+from tagsift.streaming.lookup import finder
 
 # Polls, and about how many new questions of theirs, that one task goes through in order.  Every step costs several
 # Spark jobs, whatever it holds, so it is as large as a task's memory easily allows.
@@ -189,7 +189,7 @@ class SelfTrainingStream:
                                      F.col("docs").alias("questions"), F.col("tf_sum").alias("occurrences")),
             "classes": sizes.join(_running_sums(own), "label", "left").select(
                 F.lit(0).cast("long").alias("batch"), "label", "questions", F.coalesce("sums", none).alias("sums")),
-            "labelled": self.spark.createDataFrame([], STEP_ROWS).select(*PREDICTIONS),
+            "labelled": self.store.read("labelled", T.StructType.fromDDL(STEP_ROWS)).select(*PREDICTIONS),
             "stop_words": stop_words_set(self.store.read("stop_words"), self.store.read("stop_words").limit(0))})
 
     def _classes(self) -> dict[int, tuple[int, list[float]]]:
@@ -197,10 +197,11 @@ class SelfTrainingStream:
         newest = self.store.read("classes").groupBy("label").agg(F.max_by(F.struct("questions", "sums"), "batch").alias("c"))
         return {r["label"]: (r["c"]["questions"], list(r["c"]["sums"])) for r in newest.collect()}
 
-    def step(self, rows: DataFrame, numbers: dict[int, int]) -> None:
-        """Handle the polls in ``numbers`` (poll_id and its place in the order), whose new questions are ``rows``."""
-        ledger = self.spark.createDataFrame([(n, p) for p, n in numbers.items()], POLLS)
-        if not rows.head(1):
+    def step(self, rows: DataFrame | None, numbers: dict[int, int]) -> None:
+        """Handle the polls in ``numbers`` (poll_id and its place in the order), whose new questions are ``rows``, or None."""
+        # From Arrow, so that no Python worker has to start.
+        ledger = self.spark.createDataFrame(pa.table([pa.array(numbers.values(), pa.int64()), pa.array(numbers, pa.int64())], POLLS.names), POLLS)
+        if rows is None:
             self.store.commit(added={"polls": ledger})
             return
         words = rows.select(F.explode("stems").alias("word")).distinct()
@@ -215,8 +216,9 @@ class SelfTrainingStream:
         known = rows.select("question_id", "first_poll_id", "stems")
         done = checkpointed(known.groupBy(one.alias("k")).cogroup(newest.groupBy(one.alias("k"))).applyInArrow(train, STEP_ROWS))
         labelled = done.where("question_id is not null").select(*PREDICTIONS)
-        saved = checkpointed(rows.join(labelled, "question_id").select(
-            F.col("question_id").alias("id"), F.col("stems").alias("body"), "tags", F.col("prediction").alias("label")))
+        # One task made all these labels, so they are few enough for every other.
+        saved = rows.join(F.broadcast(labelled), "question_id").select(
+            F.col("question_id").alias("id"), F.col("stems").alias("body"), "tags", F.col("prediction").alias("label"))
         tags = saved.select(F.explode("tags").alias("stopword")).where("stopword is not null").distinct()
         self.store.commit(added={
             "polls": ledger, "labelled": labelled, "questions": saved,
@@ -229,19 +231,20 @@ class SelfTrainingStream:
         seen = self.store.read("polls", POLLS)
         polls = checkpointed(batch.dropDuplicates(["poll_id"]).join(seen, "poll_id", "left_anti"))
         # The ids of one micro-batch's polls: at most as many as its files hold.
-        order = [r["poll_id"] for r in polls.select("poll_id").orderBy("poll_id").collect()]
+        order = sorted((r["poll_id"] for r in polls.select("poll_id").collect()), key=lambda p: (p is not None, p))
         if not order:
             return
         last = seen.agg(F.max("batch")).first()[0] or 0
         named = checkpointed(first_polls(polls))
-        stored = rows_of(self.store.read("questions").select(F.col("id").alias("question_id")), named)
-        curated = rows_of(self.labelled.select("question_id"), named)
+        among_named = finder(named)
+        stored = among_named(self.store.read("questions").select(F.col("id").alias("question_id")))
+        curated = among_named(self.labelled.select("question_id"))
         fresh = named.join(stored.unionByName(curated), "question_id", "left_anti")
-        rows = checkpointed(fresh.join(rows_of(self.corpus, named).select("question_id", "stems", "tags"), "question_id"))
+        rows = checkpointed(fresh.join(among_named(self.corpus).select("question_id", "stems", "tags"), "question_id"))
         found = {r["first_poll_id"]: r["count"] for r in rows.groupBy("first_poll_id").count().collect()}
         for some in _steps(order, found):
-            self.step(rows.where(F.col("first_poll_id").between(some[0], some[-1])),
-                      {poll: last + i for i, poll in enumerate(some, 1)})
+            new = rows.where(F.col("first_poll_id").between(some[0], some[-1])) if any(p in found for p in some) else None
+            self.step(new, {poll: last + i for i, poll in enumerate(some, 1)})
             last += len(some)
 
     def start(self, polls_path: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Store jobs: appends, upserts, dictionary updates, ingest reruns and the text round trip."""
 
 import os
+import threading
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -89,3 +90,17 @@ def test_text_round_trip(spark):
     back, bad = parse_lines(lines.unionByName(spark.createDataFrame([("1,2,3",)], "line string")))
     assert _rows(back) == [(1, ("how", "sort", "list"), ("java",), 0), (3, ("", "a"), ("t",), None), (4, (), (), 1)]
     assert [r[0] for r in bad.collect()] == ["1,2,3"]
+
+
+def test_commit_writes_tables_at_the_same_time_and_reads_no_manifest_with_spark(spark, tmp_path, monkeypatch):
+    store, put, both = QuestionStore(spark, str(tmp_path)), QuestionStore._put, threading.Barrier(2, timeout=60)
+    with monkeypatch.context() as m:
+        m.setattr(QuestionStore, "_put", lambda *a: (both.wait(), put(*a))[1])
+        store.commit(replaced={"a": spark.range(2)}, added={"b": spark.range(3)})
+    assert (store.read("a").count(), store.read("b").count()) == (2, 3)
+    spark.sparkContext.setJobGroup("manifest", "")
+    try:
+        assert sorted(store.tables()) == ["a", "b"]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("manifest")
