backtest_by_month: keep fewer words and texts in each task

Symptom: Tasks spilled to disk while the words of a whole file of questions were sorted back into their texts.
Evidence: On 8 local cores with 2 GB at ten times sf0.1, that one stage spilled all of the 115 MB. Texts of questions nobody labelled were sorted too, and stems were sorted again twice for every month.
Fix: Tokens are stored by question, so a task holds one bucket's words. Other questions are dropped first, and each version knows the month that replaced it, so a month's corpus is a filter.
Effect: at 1 GB of input CPU 1573 -> 1292 s, shuffle 2.66 -> 1.10 GB, spill 1.06 -> 0.00 GB, read 13.27 -> 4.89 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 337 -> 306 MB; at 6 GB of input CPU 5907 -> 3926 s, shuffle 22.10 -> 6.23 GB, spill 8.15 -> 0.00 GB, read 81.79 -> 25.86 GB, longest task 76 -> 13 s, peak JVM execution memory of a task 848 -> 516 MB; with hot keys, at 1 GB of input CPU 1569 -> 1281 s, shuffle 2.66 -> 1.10 GB, spill 1.06 -> 0.00 GB, read 13.27 -> 4.89 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 337 -> 306 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagsift.functions.porter import with_porter_stem
 from tagsift.functions.text import clean_tokens
-from tagsift.operators.joins import broadcast_if_small, checkpointed
+from tagsift.operators.joins import broadcast_if_small, checkpointed, checkpointed_by
 from tagsift.operators.stopwords import explode_tokens, prepared_stop_side, regroup_tokens
 
 
@@ -24,11 +24,13 @@ def tokens_of(items: DataFrame, keys: list[str], carry: list[str] | None = None)
 
 def stem_kept_tokens(items: DataFrame, stop: DataFrame, keys: list[str],
                      carry: list[str] | None = None, order_col: str | None = None,
-                     side: DataFrame | None = None, store_tokens: bool = True) -> DataFrame:
+                     side: DataFrame | None = None, store_tokens: bool = True, store_by: str | None = None) -> DataFrame:
     """Tokens of each item without stop words, replaced by their stems (column ``stems``).
 
     Each distinct token is stemmed once.  As tokens are read twice for that, they are stored in between, unless
     ``store_tokens`` is false; then ``items`` is computed twice and the result keeps its partitioning.
+    A row for each word takes many times the room of stored tokens.  So large tables are best stored by one of their
+    ``keys``, ``store_by``: each task then holds the words of one bucket instead of a whole file, and none are shuffled.
     ``side`` is a stop side already prepared with ``prepared_stop_side``; a
     stream passes it to avoid preparing the same stop set in every batch.
     """
@@ -38,7 +40,7 @@ def stem_kept_tokens(items: DataFrame, stop: DataFrame, keys: list[str],
     carry_all = (carry or []) + ([order_col] if order_col else [])
     toks = tokens_of(items, keys, carry_all)
     if store_tokens:
-        toks = checkpointed(toks)
+        toks = checkpointed_by(toks, store_by) if store_by else checkpointed(toks)
     stems = broadcast_if_small(checkpointed(stems_of_tokens(toks, side, order_col)))
     exploded = explode_tokens(toks, keys, "tokens", carry_all)
     kept = exploded.join(stems, exploded["token"] == stems["_token"], "left")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagsift.operators.corpus import labelled, stem_kept_tokens
-from tagsift.operators.joins import checkpointed, checkpointed_by
+from tagsift.operators.joins import broadcast_if_small, checkpointed, checkpointed_by
 from tagsift.operators.rocchio import fit, fit_statistics, term_statistics
 from tagsift.operators.versions import latest_versions, versions_as_of
 from tagsift.plans.inputs import inputs
@@ -75,25 +75,38 @@ def _utc_month(time: Column) -> Column:
     return F.trunc(F.to_utc_timestamp(time, F.current_timezone()), "month")
 
 
+def _with_next_month(versions: DataFrame, order: Column) -> DataFrame:
+    """The versions that were a question's newest by ``order`` after their month, with the month of the one that replaced them.
+
+    ``versions`` has at most one row for each question and month; those without a month are left out.
+    """
+    months = Window.partitionBy("question_id").orderBy("month")
+    newest = F.max_by("month", order).over(months.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (versions.where("month is not null").withColumn("newest", newest).where("newest = month")
+            .select("question_id", "month", F.lead("month").over(months).alias("next_month"), "stems"))
+
+
 def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How well the model as of each month's start labels the questions first labelled in that month.
 
     Pages and requests count only from when they arrived; stop words are those of today.  Pages
-    are parsed and stemmed once, for each question's newest version of each month, and the
-    corpus at any month's start is picked from these.
+    are parsed and stemmed once, for each question's newest version of each month.  Each version is stored with the
+    month that replaced it, so the corpus at any month's start is a filter of these.
     """
     src = inputs(spark, folder)
     requests = checkpointed(valid_requests(src.requests).withColumn("month", _utc_month(F.col("requested_at"))))
-    first = requests.groupBy("question_id").agg(F.min("month").alias("first_month"))
+    first = checkpointed(requests.groupBy("question_id").agg(F.min("month").alias("first_month")))
     items = question_items(src.pages, dedupe=False).withColumn("month", _utc_month(F.col("fetched_at")))
-    newest = latest_versions(items, ["question_id", "month"]).join(first, "question_id", "left_semi")
+    # Texts of other questions are dropped before the newest versions are sorted out.
+    asked = items.join(broadcast_if_small(first.select("question_id")), "question_id", "left_semi")
+    newest = latest_versions(asked, ["question_id", "month"])
     order = ["last_activity_date", "fetched_at", "page_id", "position"]
-    versions = checkpointed_by(stem_kept_tokens(newest, src.stop(), ["question_id", "month"], carry=order), "question_id")
+    stemmed = stem_kept_tokens(newest, src.stop(), ["question_id", "month"], carry=order, store_by="question_id")
+    versions = checkpointed_by(_with_next_month(stemmed, F.struct(*order[:3], -F.col("position"))), "question_id")
 
     def as_of(month) -> DataFrame:
-        best = F.max_by("stems", F.struct(*order[:3], -F.col("position")))
-        known = versions.where(F.col("month") < F.lit(month)).groupBy("question_id").agg(best.alias("stems"))
-        return known.join(current_labels(requests.where(F.col("month") < F.lit(month))), "question_id")
+        known = versions.where((F.col("month") < F.lit(month)) & (F.col("next_month").isNull() | (F.col("next_month") >= F.lit(month))))
+        return known.select("question_id", "stems").join(current_labels(requests.where(F.col("month") < F.lit(month))), "question_id")
 
     months = first.select(F.col("first_month").alias("month"), F.add_months("first_month", 1).alias("next")).distinct()
     results = []

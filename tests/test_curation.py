@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators.features import term_frequency
 from tagsift.operators.stopwords import default_stop_words
+from tagsift.operators.versions import latest_versions
 from tagsift.plans import curation_jobs
 from tests import brute_force as bf
 
@@ -117,6 +118,24 @@ def test_backtest_by_month(spark, case):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_backtest_sorts_out_versions_of_requested_questions_only(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    found = []
+    monkeypatch.setattr(curation_jobs, "latest_versions", lambda items, keys: found.append(
+        {r[0] for r in items.select("question_id").distinct().collect()}) or latest_versions(items, keys))
+    curation_jobs.backtest_by_month(spark, folder)
+    asked = {r["question_id"] for r in spark.read.parquet(f"{folder}/label_requests.parquet").where("label in (0, 1)").collect()}
+    assert found[0] and found[0] <= asked
+
+
+def test_versions_know_the_month_that_replaced_them(spark):
+    # Question 1 got an older version in March, which never was its newest; question 2 has a version without a month.
+    rows = [(1, "2026-01-01", 5, ["a"]), (1, "2026-03-01", 4, ["b"]), (1, "2026-04-01", 6, ["c"]), (2, None, 9, ["d"]), (2, "2026-02-01", None, ["e"])]
+    versions = spark.createDataFrame(rows, "question_id int, month string, active int, stems array<string>").withColumn("month", F.to_date("month"))
+    got = curation_jobs._with_next_month(versions, F.struct("active")).selectExpr("question_id", "string(month)", "string(next_month)", "stems[0]")
+    assert sorted(map(tuple, got.collect())) == [(1, "2026-01-01", "2026-04-01", "a"), (1, "2026-04-01", None, "c"), (2, "2026-02-01", None, "e")]
+
+
 def test_labels_as_seen(spark, case):
     folder, tables, _ = case
     items = bf.parse_items(tables["question_pages"])
